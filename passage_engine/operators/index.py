@@ -128,14 +128,14 @@ def repaired_vectors(vectors: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def repair_index(paths: IndexPaths, spark: SparkSession) -> None:
-    """Replace the vector table by ``repaired_vectors``; metadata stays as it is.
+    """Replace the vector table by ``repaired_vectors`` (n_dropped kept); metadata stays as it is.
 
     The repaired table is written beside the old one and swapped in by rename, so the plan
     never overwrites the path it reads. The old table is kept as ``vectors.replaced-*``.
     """
     vectors, metadata = load_index(spark, paths)
     staged = paths.root + "/_vectors_next"
-    repaired_vectors(vectors, metadata).select(*VECTOR_COLUMNS).write.mode("overwrite").parquet(staged)
+    repaired_vectors(vectors, metadata).write.mode("overwrite").parquet(staged)
     _swap(spark, staged, paths.vectors)
 
 
