@@ -37,7 +37,7 @@ def model(data_dir):
     return docs, pages, failures, windows
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def case(request):
     data = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     return data, model(data)
@@ -88,3 +88,28 @@ def test_ingest_matches_windows_and_encoder(spark, case):
     sample = rows[:50]
     for r, v in zip(sample, enc([r.content for r in sample])):
         assert list(r.embedding) == [float(x) for x in v]
+
+
+def test_damaged_page_keeps_earlier_pages(spark):
+    from passage_engine.operators.pages import pages_of, parse_documents, parse_errors
+    from passage_engine.sources.uploads import scan_documents, upsert_uploads
+
+    # made-up uploads: a later version, a replayed record, skipped names and a broken third page
+    rows = [
+        (1, "a.pdf", b"old"),
+        (2, "b.pdf", "p1 w\x0c\x0cp3 ok".encode()),
+        (3, "a.pdf", "one two\x0cthree".encode() + b"\x0c\xff\xfe bad\x0cafter"),
+        (3, "a.pdf", "one two\x0cthree".encode() + b"\x0c\xff\xfe bad\x0cafter"),
+        (4, "U.PDF", b"x"), (5, "_h.pdf", b"x"), (6, "sub/s.pdf", b"x"), (7, "e.pdf", b""), (8, "b c.pdf", b"y"),
+    ]
+    uploads = spark.createDataFrame(rows, "seq bigint, filename string, content binary")
+    state = upsert_uploads(uploads)
+    assert {(r.filename, r.seq, r.n_versions) for r in state.collect()} >= {("a.pdf", 3, 2), ("b.pdf", 2, 1)}
+    docs = scan_documents(state)
+    assert sorted(r.source for r in docs.collect()) == ["a.pdf", "b c.pdf", "b.pdf"]
+    parsed = parse_documents(docs)
+    pages = sorted((r.source, r.page_num, r.text) for r in pages_of(parsed).collect())
+    assert pages == [("a.pdf", 1, "one two"), ("a.pdf", 2, "three"), ("b c.pdf", 1, "y"),
+                     ("b.pdf", 1, "p1 w"), ("b.pdf", 2, ""), ("b.pdf", 3, "p3 ok")]
+    errors = [(r.source, r.failed_page, r.pages_kept) for r in parse_errors(parsed).collect()]
+    assert errors == [("a.pdf", 3, 2)]
