@@ -44,18 +44,24 @@ class HashingEncoder:
         return code
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        n = len(texts)
-        counts = np.zeros((n, self.dim), dtype=np.float64)
-        rows: list[int] = []
-        codes: list[int] = []
-        slot = self._slot
+        n, dim = len(texts), self.dim
+        if self._cache is None:
+            self._cache = {}
+        get = self._cache.get
+        lengths = np.zeros(n, dtype=np.int64)
+        flat: list[int] = []
         for i, text in enumerate(texts):
             ws = text.split()
-            rows.extend([i] * len(ws))
-            codes.extend(slot(w) for w in ws)
-        if codes:
-            c = np.asarray(codes, dtype=np.int64)
-            np.add.at(counts, (np.asarray(rows, dtype=np.int64), np.abs(c) - 1), np.sign(c).astype(np.float64))
+            codes = list(map(get, ws))
+            if None in codes:
+                codes = [c if c is not None else self._slot(w) for c, w in zip(codes, ws)]
+            lengths[i] = len(codes)
+            flat.extend(codes)
+        c = np.fromiter(flat, dtype=np.int64, count=len(flat))
+        rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
+        counts = np.bincount(
+            rows * dim + np.abs(c) - 1, weights=np.sign(c).astype(np.float64), minlength=n * dim
+        ).reshape(n, dim)
         norms = np.sqrt(np.einsum("ij,ij->i", counts, counts))
         safe = np.where(norms > 0, norms, 1.0)
         return (counts / safe[:, None]).astype(np.float32)
