@@ -70,3 +70,17 @@ def metadata_without_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = saved_index(spark, data_dir)
     return D.duplicate_index_ids(vectors)
+
+
+def cluster_index_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means of the index (one vector per id, the smallest when an id has several), k <= 64."""
+    from pyspark.sql import functions as F
+
+    from passage_engine.operators.clustering import centroid_table, kmeans
+
+    vectors, _ = saved_index(spark, data_dir)
+    one = vectors.groupBy("chunk_int_id").agg(F.min("embedding").alias("embedding"))
+    labels, centroids = kmeans(one)
+    return labels.join(F.broadcast(centroid_table(spark, centroids)), "cluster").select(
+        "chunk_int_id", "cluster", "centroid"
+    )

@@ -99,3 +99,12 @@ def source_retrieval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.question_groups(questions(spark, data_dir))
+
+
+def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid search requests answered from an inverted-file index over the saved vectors."""
+    from passage_engine.operators.approximate import ivf_search
+
+    vectors, _ = saved_index(spark, data_dir)
+    requests = S.valid_requests(questions(spark, data_dir), "search")
+    return ivf_search(question_vectors(requests), vectors, "top_k")
