@@ -26,6 +26,8 @@ def rebuild(chunks):
         if len(prev) <= 150 or cur[: len(tail)] != tail:
             return False, None
         out += cur[50:]
+    if len(ws[-1]) > 150:  # trailing windows are missing
+        return False, None
     return True, out
 
 
