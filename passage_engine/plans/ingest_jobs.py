@@ -68,9 +68,14 @@ def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedded_chunks(docs: DataFrame, encoder=None, parser=None, batch_size: int = 256,
-                    id_mode: str = "stable") -> tuple[DataFrame, DataFrame]:
-    """(embedded chunks, parse errors) of scanned documents; parsing runs once (persisted)."""
+                    id_mode: str = "stable", cached: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """(embedded chunks, parse errors) of scanned documents; parsing runs once (persisted).
+
+    The persisted parse is appended to ``cached`` when given, for the caller to release.
+    """
     parsed = parsed_documents(docs, parser).persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(parsed)
     chunks = with_chunk_ids(window_pages(P.pages_of(parsed)), id_mode)
     spark = docs.sparkSession
     chunks = spread(chunks, default_parallelism(spark))

@@ -29,19 +29,54 @@ def embed_questions(spark: SparkSession, data_dir: str, encoder=None) -> DataFra
     return S.embed_questions(q, encoder or default_encoder()).select("query_id", "embedding")
 
 
-def question_vectors(requests: DataFrame, encoder=None) -> DataFrame:
-    """Vectors of valid requests (query_id, top_k, embedding), kept for the several passes of search."""
+def question_vectors(requests: DataFrame, encoder=None, cached: list | None = None) -> DataFrame:
+    """Vectors of requests (query_id, top_k, embedding), kept for the several passes of search.
+
+    The persisted frame is appended to ``cached`` when given, so a caller that runs many
+    batches (a stream) can release it.
+    """
     spark = requests.sparkSession
     q = spread(requests.select("query_id", "query", "top_k"), default_parallelism(spark))
     vec = S.embed_questions(q, encoder or default_encoder())
-    return vec.select("query_id", "top_k", "embedding").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = vec.select("query_id", "top_k", "embedding").persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(kept)
+    return kept
 
 
 def search_requests(
-    requests: DataFrame, vectors: DataFrame, metadata: DataFrame, *, skip_negative_ids: bool = True, encoder=None
+    requests: DataFrame,
+    vectors: DataFrame,
+    metadata: DataFrame,
+    *,
+    skip_negative_ids: bool = True,
+    encoder=None,
+    dedupe: bool = True,
+    cached: list | None = None,
 ) -> DataFrame:
-    """Hits of valid requests against a loaded index."""
-    return S.search_hits(question_vectors(requests, encoder), vectors, metadata, skip_negative_ids=skip_negative_ids)
+    """Hits of requests (query_id, query, top_k) against a loaded index.
+
+    With ``dedupe`` each distinct query text is embedded and ranked once, with the largest k
+    asked for it; every request then keeps the ranks up to its own k. The grouping aggregates
+    partially before its shuffle, so a question repeated by a tenth of all requests costs one
+    kernel row instead of thousands. Ranks, filters and the metadata lookup depend only on the
+    vector, so the hits are exactly those of searching every request on its own.
+    """
+    reqs = requests.select("query_id", "query", "top_k")
+    if not dedupe:
+        return S.search_hits(question_vectors(reqs, encoder, cached), vectors, metadata,
+                             skip_negative_ids=skip_negative_ids)
+    groups = reqs.groupBy("query").agg(F.min("query_id").alias("rep_id"), F.max("top_k").alias("top_k"))
+    reps = groups.select(F.col("rep_id").alias("query_id"), "query", "top_k")
+    rep_hits = S.search_hits(question_vectors(reps, encoder, cached), vectors, metadata,
+                             skip_negative_ids=skip_negative_ids)
+    members = reqs.join(groups.select("query", "rep_id"), "query").select("query_id", "top_k", "rep_id")
+    return (
+        rep_hits.withColumnRenamed("query_id", "rep_id")
+        .join(members, "rep_id")
+        .where(F.col("rank") <= F.col("top_k"))
+        .select(*S.HIT_COLUMNS)
+    )
 
 
 def _hits(spark: SparkSession, data_dir: str, endpoint: str, skip_negative_ids: bool) -> DataFrame:

@@ -59,11 +59,13 @@ class ChunkLog:
         changed.select("filename", "seq", scanned.alias("scanned")).write.mode("overwrite").parquet(
             f"{self.root}/files/key={key}"
         )
-        chunks, errors = embedded_chunks(U.scan_documents(changed), encoder, parser, batch_size)
+        cached: list = [changed]
+        chunks, errors = embedded_chunks(U.scan_documents(changed), encoder, parser, batch_size, cached=cached)
         versions = changed.select(F.col("filename").alias("source"), "seq")
         errors.join(versions, "source").write.mode("overwrite").parquet(f"{self.root}/errors/key={key}")
         chunks.join(versions, "source").write.mode("overwrite").parquet(f"{self.root}/chunks/key={key}")
-        changed.unpersist()
+        for df in cached:
+            df.unpersist()
 
     def current(self) -> DataFrame:
         """The chunk table: chunks of the latest version of every scanned file."""
