@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.operators.vectors import infer_dimension, split_valid
@@ -54,9 +54,14 @@ def valid_chunks(chunks: DataFrame, dim: int | None = None) -> tuple[DataFrame,
 
 
 def one_per_id(chunks: DataFrame) -> DataFrame:
-    """One chunk per chunk_int_id (exact repeats collapse; a shared id keeps the smallest chunk_id)."""
-    w = Window.partitionBy("chunk_int_id").orderBy("chunk_id")
-    return chunks.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    """One chunk per chunk_int_id (exact repeats collapse; a shared id keeps the smallest chunk_id).
+
+    An aggregation rather than a window, so repeats are reduced inside each task before the
+    shuffle: an append written twice costs one row per id and task, not two.
+    """
+    cols = [c for c in chunks.columns if c != "chunk_int_id"]
+    best = chunks.groupBy("chunk_int_id").agg(F.min_by(F.struct(*cols), "chunk_id").alias("_c"))
+    return best.select("chunk_int_id", *[F.col(f"_c.{c}").alias(c) for c in cols]).select(*chunks.columns)
 
 
 def index_rows(chunks: DataFrame, dim: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

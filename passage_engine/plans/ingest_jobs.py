@@ -101,6 +101,17 @@ def ingest(uploads: DataFrame, chunk_table: str, errors_table: str, folder_table
     return spark.read.parquet(chunk_table)
 
 
+def ingest_folder(spark: SparkSession, folder: str, chunk_table: str, errors_table: str, encoder=None, parser=None,
+                  batch_size: int = 256, glob: str = "*.pdf") -> DataFrame:
+    """Ingest the top-level ``*.pdf`` files of a real folder (a ``binaryFile`` scan) and
+    overwrite the chunk table; one error row per unreadable file goes to ``errors_table``."""
+    docs = U.read_pdf_folder(spark, folder, glob)
+    chunks, errors = embedded_chunks(docs, encoder, parser, batch_size)
+    errors.write.mode("overwrite").parquet(errors_table)
+    chunks.write.mode("overwrite").parquet(chunk_table)
+    return spark.read.parquet(chunk_table)
+
+
 def ingest_uploads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     root = target or scratch_path(spark, "ingest")
     uploads = read_table(spark, data_dir, "uploads")
@@ -123,6 +134,7 @@ __all__ = [
     "embed_chunks_model",
     "extract_pages",
     "ingest",
+    "ingest_folder",
     "ingest_uploads",
     "page_word_counts",
     "parse_failures",

@@ -25,8 +25,9 @@ def distinct_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_chunks(chunks: DataFrame) -> DataFrame:
     """Rows the index cannot take, one per chunk_id, with reason, length and the inferred dim."""
     d = infer_dimension(chunks)
-    tagged = with_rejection(chunks.dropDuplicates(["chunk_id"]), d)
-    return tagged.where(F.col("reason").isNotNull()).select(
+    # rows equal in chunk_id are copies: filter first, then collapse copies among the rejects only
+    tagged = with_rejection(chunks, d).where(F.col("reason").isNotNull()).dropDuplicates(["chunk_id"])
+    return tagged.select(
         "chunk_id",
         "chunk_int_id",
         "source",

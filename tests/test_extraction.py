@@ -113,3 +113,21 @@ def test_damaged_page_keeps_earlier_pages(spark):
                      ("b.pdf", 1, "p1 w"), ("b.pdf", 2, ""), ("b.pdf", 3, "p3 ok")]
     errors = [(r.source, r.failed_page, r.pages_kept) for r in parse_errors(parsed).collect()]
     assert errors == [("a.pdf", 3, 2)]
+
+
+def test_folder_scan_and_ingest(spark, tmp_path):
+    from passage_engine.sources.uploads import read_pdf_folder
+
+    # made-up files: only top-level, non-hidden, non-empty lower-case *.pdf files are scanned
+    files = {"a.pdf": "alpha beta\x0cgamma", "b c.pdf": "delta", "U.PDF": "x", "n.txt": "x", "_h.pdf": "x",
+             ".d.pdf": "x", "e.pdf": "", "sub/s.pdf": "x"}
+    for name, text in files.items():
+        path = tmp_path / "docs" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    folder = str(tmp_path / "docs")
+    got = sorted((r.source, bytes(r.content)) for r in read_pdf_folder(spark, folder).collect())
+    assert got == [("a.pdf", b"alpha beta\x0cgamma"), ("b c.pdf", b"delta")]
+    chunks = ingest_jobs.ingest_folder(spark, folder, str(tmp_path / "chunks"), str(tmp_path / "errors"))
+    assert sorted((r.source, r.page_num, r.content) for r in chunks.collect()) == [
+        ("a.pdf", 1, "alpha beta"), ("a.pdf", 2, "gamma"), ("b c.pdf", 1, "delta")]
