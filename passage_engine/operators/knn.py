@@ -39,6 +39,7 @@ RESULT_SCHEMA = "query_id bigint, rank int, entry_id bigint, score double"
 CANDIDATE_SCHEMA = "query_id bigint, entry_id bigint, score double"
 
 DEFAULT_BROADCAST_BYTES = 256 << 20
+UNKNOWN_SIZE = 1 << 60  # planner estimates at or above this mean "no statistics"
 QUERY_BLOCK_ELEMENTS = 1 << 22  # pairs scored at once: 4M doubles = 32 MB per buffer
 RESCORE_PAIRS = 1 << 17
 ENTRY_BLOCK_ROWS = 8192
@@ -224,6 +225,14 @@ def _vector_bytes(n: int, dim: int) -> int:
     return n * (dim * 4 + 24)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (from file sizes for scans; nothing is read)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()))
+    except Exception:
+        return 1 << 62
+
+
 def _stats(df: DataFrame) -> tuple[int, int, int]:
     """Row count and the smallest and largest vector length, in one pass."""
     row = df.agg(F.count(F.lit(1)).alias("n"), F.min(F.size("vec")).alias("lo"), F.max(F.size("vec")).alias("hi")).first()
@@ -254,15 +263,23 @@ def knn_join(
     q = _prepare(queries, query_id, query_vector, k).where(F.col("k") > 0)
     e = _prepare(entries, entry_id, entry_vector)
     n_q, q_lo, q_hi = _stats(q)
-    n_e, e_lo, e_hi = _stats(e)
-    if n_q == 0 or n_e == 0:
+    if n_q == 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    if len({q_lo, q_hi, e_lo, e_hi}) != 1:
-        raise ValueError(
-            f"vector lengths differ (queries {q_lo}..{q_hi}, entries {e_lo}..{e_hi}); validate vectors first"
-        )
+    if q_lo != q_hi:
+        raise ValueError(f"question vectors have lengths {q_lo}..{q_hi}; validate vectors first")
     dim = q_hi
-    q_bytes, e_bytes = _vector_bytes(n_q, dim), _vector_bytes(n_e, dim)
+    q_bytes = _vector_bytes(n_q, dim)
+    # The entry side is usually a large index: decide from the planner's size estimate (file
+    # sizes, no scan) and count it exactly only when it might fit the broadcast budget. The
+    # kernel checks every entry's length against the question dimension as it scores.
+    e_bytes = _estimated_bytes(e)
+    if e_bytes <= 4 * broadcast_bytes or e_bytes >= UNKNOWN_SIZE:
+        n_e, e_lo, e_hi = _stats(e)
+        if n_e == 0:
+            return spark.createDataFrame([], RESULT_SCHEMA)
+        if (e_lo, e_hi) != (dim, dim):
+            raise ValueError(f"entry vectors have lengths {e_lo}..{e_hi}, questions {dim}; validate vectors first")
+        e_bytes = _vector_bytes(n_e, dim)
     if strategy == "auto":
         if e_bytes <= broadcast_bytes and (e_bytes <= q_bytes or q_bytes > broadcast_bytes):
             strategy = "broadcast_entries"

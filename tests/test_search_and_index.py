@@ -181,3 +181,17 @@ def test_search_plan_never_shuffles_index_vectors(spark, sf001):
     below_kernel = plan.split("MapInArrow", 1)[1].split("FileScan", 1)[0]
     assert "Exchange" not in below_kernel
     assert ranked.count() > 0
+
+
+def test_large_index_planned_from_file_size_estimate(spark):
+    rng = np.random.default_rng(3)
+    xs = [(int(i), [float(v) for v in rng.integers(-3, 4, 8)]) for i in range(400)]
+    qs = [(int(i), [float(v) for v in rng.integers(-3, 4, 8)]) for i in range(30)]
+    path = scratch_path(spark, "test_large_index")
+    spark.createDataFrame(xs, VEC).repartition(4).write.parquet(path)
+    entries = spark.read.parquet(path)
+    q = spark.createDataFrame(qs, "query_id bigint, embedding array<float>")
+    want = brute_topk(qs, xs, 4)
+    for budget in (2_000, 200):  # queries broadcast, then neither side broadcast (blocked)
+        got = knn_join(q, entries, 4, broadcast_bytes=budget, block_bytes=3_000).collect()
+        assert {(r.query_id, r.rank, r.entry_id, r.score) for r in got} == want
