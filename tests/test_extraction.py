@@ -131,3 +131,21 @@ def test_folder_scan_and_ingest(spark, tmp_path):
     chunks = ingest_jobs.ingest_folder(spark, folder, str(tmp_path / "chunks"), str(tmp_path / "errors"))
     assert sorted((r.source, r.page_num, r.content) for r in chunks.collect()) == [
         ("a.pdf", 1, "alpha beta"), ("a.pdf", 2, "gamma"), ("b c.pdf", 1, "delta")]
+
+
+def test_versions_of_a_hot_name_span_many_tasks(spark):
+    from passage_engine.sources.uploads import upload_versions
+
+    # made-up upload log: one name takes most writes, with a replayed record
+    rows = [(s, "weekly_status.pdf", b"x" * (s % 7)) for s in range(0, 3000, 2)]
+    rows += [(s, f"f{s % 13}.pdf", b"y") for s in range(1, 3000, 2)] + [(10, "weekly_status.pdf", b"x" * 3)]
+    df = spark.createDataFrame(rows, "seq bigint, filename string, content binary")
+    got = {r.seq: (r.filename, r.version, r.is_latest, r.n_bytes) for r in upload_versions(df).collect()}
+    by_name = {}
+    for s, name, c in sorted(set(rows)):
+        by_name.setdefault(name, []).append((s, len(c)))
+    want = {}
+    for name, writes in by_name.items():
+        for v, (s, n) in enumerate(writes, start=1):
+            want[s] = (name, v, s == writes[-1][0], n)
+    assert got == want
