@@ -195,3 +195,31 @@ def test_large_index_planned_from_file_size_estimate(spark):
     for budget in (2_000, 200):  # queries broadcast, then neither side broadcast (blocked)
         got = knn_join(q, entries, 4, broadcast_bytes=budget, block_bytes=3_000).collect()
         assert {(r.query_id, r.rank, r.entry_id, r.score) for r in got} == want
+
+
+def test_generation_failure_stays_on_its_row(spark):
+    from passage_engine.operators.generation import generate
+
+    class Flaky:
+        """Made-up generator that fails on prompts mentioning 'explode'."""
+
+        def __call__(self, prompts, max_new_tokens):
+            if any("explode" in p for p in prompts):
+                raise RuntimeError("model crashed")
+            return [f"  answer to {p[-3:]}\n" for p in prompts]
+
+    df = spark.createDataFrame([(1, "p:a"), (2, "explode"), (3, "p:c"), (4, None)], "id int, prompt string").coalesce(1)
+    got = {r.id: (r.answer, r.error is None) for r in generate(df, Flaky(), batch_size=4).collect()}
+    assert got[1] == ("answer to p:a", True) and got[3] == ("answer to p:c", True)
+    assert got[2] == (None, False) and got[4] == (None, False)
+
+
+def test_extractive_generator_respects_token_limit():
+    from passage_engine.backends.generator import ExtractiveGenerator
+    from passage_engine.operators.generation import DEFAULT_INSTRUCTION
+
+    prompt = DEFAULT_INSTRUCTION + "\n\nContext:\n- " + " ".join(f"w{i}" for i in range(300)) + "\n- second\n\nQuestion: q\nAnswer:"
+    (answer,) = ExtractiveGenerator()([prompt], 256)
+    assert answer.split() == [f"w{i}" for i in range(256)]
+    (none,) = ExtractiveGenerator()([DEFAULT_INSTRUCTION + "\n\nContext:\n\n\nQuestion: q\nAnswer:"], 256)
+    assert none == ""
