@@ -4,13 +4,14 @@ Layout under ``root``: ``files/key=K`` (file versions applied by batch K), ``chu
 ``errors/key=K``. The current chunk table keeps, for every file, only the chunks of its
 latest version, and nothing for a file whose latest version the ``*.pdf`` scan skips; chunks
 of replaced versions stay in the log but drop out of the view. Applying batch K twice writes
-the same folders again, so restarts never lose or repeat a file.
+the same folders again, and the ``files`` record is written last as the batch's commit, so a
+run stopped part-way leaves nothing the view reads: restarts never lose or repeat a file.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.plans.ingest_jobs import CHUNK_COLUMNS, embedded_chunks
@@ -55,33 +56,38 @@ class ChunkLog:
             .drop("prior_seq")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        scanned = U.is_scanned_pdf("filename") & (F.octet_length("content") > 0)
-        changed.select("filename", "seq", scanned.alias("scanned")).write.mode("overwrite").parquet(
-            f"{self.root}/files/key={key}"
-        )
         cached: list = [changed]
         chunks, errors = embedded_chunks(U.scan_documents(changed), encoder, parser, batch_size, cached=cached)
         versions = changed.select(F.col("filename").alias("source"), "seq")
         errors.join(versions, "source").write.mode("overwrite").parquet(f"{self.root}/errors/key={key}")
         chunks.join(versions, "source").write.mode("overwrite").parquet(f"{self.root}/chunks/key={key}")
+        # the file-version record is written last: it commits the batch. Chunks of a batch that
+        # stopped before this point are never read, and its files count as unprocessed.
+        scanned = U.is_scanned_pdf("filename") & (F.octet_length("content") > 0)
+        changed.select("filename", "seq", scanned.alias("scanned")).write.mode("overwrite").parquet(
+            f"{self.root}/files/key={key}"
+        )
         for df in cached:
             df.unpersist()
 
-    def current(self) -> DataFrame:
-        """The chunk table: chunks of the latest version of every scanned file."""
-        w = Window.partitionBy("filename").orderBy(F.desc("seq"))
-        latest = (
-            self.files()
-            .withColumn("_r", F.row_number().over(w))
-            .where((F.col("_r") == 1) & F.col("scanned"))
-            .select(F.col("filename").alias("source"), "seq")
+    def _latest_versions(self) -> DataFrame:
+        """(source, seq, key) of the committed latest version of every scanned file."""
+        latest = self.files().groupBy("filename").agg(F.max_by(F.struct("seq", "key", "scanned"), "seq").alias("v"))
+        return latest.where("v.scanned").select(
+            F.col("filename").alias("source"), F.col("v.seq").alias("seq"), F.col("v.key").alias("key")
         )
+
+    def current(self) -> DataFrame:
+        """The chunk table: chunks of the latest committed version of every scanned file."""
         chunks = self._read("chunks", "chunk_id string, chunk_int_id bigint, source string, page_num int, "
                                       "chunk_index int, content string, embedding array<float>, seq bigint, key bigint")
-        return chunks.join(latest, ["source", "seq"], "left_semi").select(*CHUNK_COLUMNS)
+        return chunks.join(self._latest_versions(), ["source", "seq", "key"], "left_semi").select(*CHUNK_COLUMNS)
 
     def errors(self) -> DataFrame:
-        return self._read("errors", "source string, failed_page int, pages_kept int, error string, seq bigint, key bigint")
+        """Parse errors of the latest committed version of every file."""
+        errors = self._read("errors", "source string, failed_page int, pages_kept int, error string, seq bigint, "
+                                      "key bigint")
+        return errors.join(self._latest_versions(), ["source", "seq", "key"], "left_semi").drop("key")
 
 
 def incremental_ingest(uploads: DataFrame, root: str, encoder=None, parser=None) -> DataFrame:

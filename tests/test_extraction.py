@@ -149,3 +149,23 @@ def test_versions_of_a_hot_name_span_many_tasks(spark):
         for v, (s, n) in enumerate(writes, start=1):
             want[s] = (name, v, s == writes[-1][0], n)
     assert got == want
+
+
+def test_chunk_log_survives_a_run_stopped_before_its_commit(spark, tmp_path):
+    from passage_engine.streaming.chunk_log import ChunkLog, incremental_ingest
+
+    # made-up uploads in two runs; the first run stops after writing chunks, before its commit
+    first = [(1, "a.pdf", b"one two"), (2, "b.pdf", b"three")]
+    later = first + [(3, "a.pdf", b"four five"), (4, "c.pdf", b"six")]
+    schema = "seq bigint, filename string, content binary"
+    root = str(tmp_path / "log")
+    log = ChunkLog(spark, root)
+    log.apply(spark.createDataFrame(first, schema), key=2)
+    # simulate the stop: keep the chunk folder, drop the commit record of batch 2
+    import shutil
+
+    shutil.rmtree(tmp_path / "log" / "files" / "key=2")
+    assert log.current().count() == 0 and log.last_seq() is None
+    table = incremental_ingest(spark.createDataFrame(later, schema), root)
+    got = sorted((r.source, r.content) for r in table.collect())
+    assert got == [("a.pdf", "four five"), ("b.pdf", "three"), ("c.pdf", "six")]
