@@ -12,10 +12,30 @@ from passage_engine.sources.tables import read_table
 DIMENSION = 64
 
 
+ENCODER_DIR_SETTING = "passage_engine.encoder.onnx_dir"
+GENERATOR_SETTING = "passage_engine.generator.model"
+
+
 def default_encoder() -> HashingEncoder:
     return HashingEncoder(DIMENSION)
 
 
+def model_encoder(spark: SparkSession):
+    """The sentence encoder named by ``passage_engine.encoder.onnx_dir``, else the hashing encoder."""
+    from passage_engine.backends.encoder import OnnxSentenceEncoder
+
+    model_dir = spark.conf.get(ENCODER_DIR_SETTING, None)
+    return OnnxSentenceEncoder(model_dir) if model_dir else default_encoder()
+
+
+def model_generator(spark: SparkSession):
+    """The language model named by ``passage_engine.generator.model``, else the extractive stand-in."""
+    from passage_engine.backends.generator import ExtractiveGenerator, TransformersGenerator
+
+    name = spark.conf.get(GENERATOR_SETTING, None)
+    return TransformersGenerator(name) if name else ExtractiveGenerator()
+
+
 def chunk_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chunk_vectors")
 

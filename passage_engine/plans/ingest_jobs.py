@@ -9,7 +9,7 @@ from passage_engine.operators import pages as P
 from passage_engine.operators.chunking import chunk_pages as window_pages
 from passage_engine.operators.chunking import with_chunk_ids
 from passage_engine.operators.embedding import embed
-from passage_engine.plans.common import default_encoder, write_side_table
+from passage_engine.plans.common import default_encoder, model_encoder, write_side_table
 from passage_engine.session import default_parallelism, scratch_path, spread
 from passage_engine.sources import uploads as U
 from passage_engine.sources.tables import read_table
@@ -121,11 +121,12 @@ def ingest_uploads(spark: SparkSession, data_dir: str, target: str | None = None
 def embed_chunks_model(spark: SparkSession, data_dir: str, encoder=None, batch_size: int = 64) -> DataFrame:
     """Re-embed stored chunk texts with a sentence encoder in batches; a failed batch stores [].
 
-    Without a model folder the offline hashing encoder stands in for the sentence model.
+    The model folder comes from the ``passage_engine.encoder.onnx_dir`` session setting; without
+    it the offline hashing encoder stands in for the sentence model.
     """
     chunks = read_table(spark, data_dir, "chunk_vectors", ["chunk_id", "content"]).dropDuplicates(["chunk_id"])
     chunks = spread(chunks, default_parallelism(spark))
-    return embed(chunks, "content", encoder or default_encoder(), batch_size=batch_size, on_error="empty")
+    return embed(chunks, "content", encoder or model_encoder(spark), batch_size=batch_size, on_error="empty")
 
 
 __all__ = [
