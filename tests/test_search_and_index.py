@@ -223,3 +223,27 @@ def test_extractive_generator_respects_token_limit():
     assert answer.split() == [f"w{i}" for i in range(256)]
     (none,) = ExtractiveGenerator()([DEFAULT_INSTRUCTION + "\n\nContext:\n\n\nQuestion: q\nAnswer:"], 256)
     assert none == ""
+
+
+def test_merge_resumes_after_metadata_landed_without_vectors(spark):
+    paths = I.IndexPaths(scratch_path(spark, "test_resume"))
+    I.build_index(chunks_with_ids(spark, [1, 2]), paths)
+    # a previous merge of {2, 3} stopped after its metadata append: id 3 has metadata, no vector
+    chunks_with_ids(spark, [3]).drop("embedding").write.mode("append").parquet(paths.metadata)
+    I.merge_index(chunks_with_ids(spark, [2, 3]), paths)
+    vectors, metadata = I.load_index(spark, paths)
+    assert sorted(r.chunk_int_id for r in vectors.collect()) == [1, 2, 3]
+    assert sorted(r.chunk_int_id for r in metadata.collect()) == [1, 2, 3]
+
+
+def test_chunk_log_batch_replayed_twice(spark):
+    from passage_engine.streaming.chunk_log import ChunkLog
+
+    # made-up uploads: the same micro-batch is applied twice, as after a restart
+    rows = [(1, "a.pdf", b"x y z"), (2, "a.pdf", b"newer text"), (3, "b.txt", b"skipped")]
+    df = spark.createDataFrame(rows, "seq bigint, filename string, content binary")
+    log = ChunkLog(spark, scratch_path(spark, "test_replay"))
+    log.apply(df, key=7)
+    log.apply(df, key=7)
+    assert [(r.source, r.content) for r in log.current().collect()] == [("a.pdf", "newer text")]
+    assert log.files().count() == 2
