@@ -195,7 +195,8 @@ def topk_block(
     if not outs:
         e = np.zeros(0, dtype=np.int64)
         return e, e.astype(np.int32), e, e.astype(np.float64)
-    return tuple(np.concatenate(parts) for parts in zip(*outs))  # type: ignore[return-value]
+    qid, rank, eid, score = (np.concatenate(parts) for parts in zip(*outs))
+    return qid, rank, eid, score
 
 
 def _result_batch(qid, rank, eid, score, with_rank: bool) -> pa.RecordBatch:
