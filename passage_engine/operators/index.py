@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,9 @@ def merge_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) ->
 
     Metadata rows are appended first, then vectors. Each append anti-joins against the table
     it writes, so a rerun, or a restart after a stop between or during the two writes, adds
-    no row twice.
+    no row twice. The new rows (validated, one per id, absent from the vectors) are computed
+    once and kept for both writes, so the increment is read and shuffled once, and the two
+    tables receive the same chunks.
     """
     spark = chunks.sparkSession
     vectors, metadata = load_index(spark, paths)
@@ -112,16 +115,21 @@ def merge_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) ->
         first = vectors.select(F.size("embedding").alias("d")).first()
         dim = int(first["d"]) if first is not None else None
     ok, rejected, _ = valid_chunks(chunks, dim)
-    fresh = one_per_id(ok.select(*METADATA_COLUMNS, "embedding")).join(
-        vectors.select("chunk_int_id"), "chunk_int_id", "left_anti"
-    )
     rejected.select("chunk_id", "chunk_int_id", "source", "reason").dropDuplicates(["chunk_id"]).join(
         _read_or_empty(spark, paths.rejects, "chunk_id string"), "chunk_id", "left_anti"
     ).write.mode("append").parquet(paths.rejects)
-    fresh.select(*METADATA_COLUMNS).join(metadata.select("chunk_int_id"), "chunk_int_id", "left_anti").write.mode(
-        "append"
-    ).parquet(paths.metadata)
-    fresh.select(*VECTOR_COLUMNS).write.mode("append").parquet(paths.vectors)
+    fresh = (
+        one_per_id(ok.select(*METADATA_COLUMNS, "embedding"))
+        .join(vectors.select("chunk_int_id"), "chunk_int_id", "left_anti")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        fresh.select(*METADATA_COLUMNS).join(metadata.select("chunk_int_id"), "chunk_int_id", "left_anti").write.mode(
+            "append"
+        ).parquet(paths.metadata)
+        fresh.select(*VECTOR_COLUMNS).write.mode("append").parquet(paths.vectors)
+    finally:
+        fresh.unpersist()
 
 
 def repaired_vectors(vectors: DataFrame, metadata: DataFrame) -> DataFrame:
