@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from passage_engine.operators.clustering import kmeans, seed_candidates
 from passage_engine.operators.knn import knn_join
 from passage_engine.operators.search import valid_requests
 from passage_engine.plans.index_jobs import cluster_index_vectors
@@ -29,6 +30,27 @@ def test_kmeans_fixed_point(spark, sf001):
         assert np.abs(np.mean(members[i], axis=0) - cents[i]).max() <= 1e-6
 
 
+def _first_distinct(df, want):
+    return [tuple(r.embedding) for r in
+            df.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(want).collect()]
+
+
+def test_seed_candidates_hold_the_first_distinct_vectors(spark):
+    rng = np.random.default_rng(7)
+    hot = [0.5, -0.5, 0.25]
+    rows = [(i, hot) for i in range(300)]  # one vector is a third of all rows
+    rows += [(1000 + i, [float(x) for x in rng.integers(-3, 4, 3)]) for i in range(600)]  # many exact repeats
+    df = spark.createDataFrame(rows, "chunk_int_id bigint, embedding array<float>").repartition(13)
+    for want in (1, 5, 64, 500):
+        got = _first_distinct(seed_candidates(df, want), want)
+        assert got == _first_distinct(df, want)
+    small = spark.createDataFrame([(i, [float(i % 3), 1.0]) for i in range(40)],
+                                  "chunk_int_id bigint, embedding array<float>")
+    labels, cents = kmeans(small.repartition(5))
+    assert cents.shape == (3, 2)
+    assert labels.count() == 40
+
+
 def test_approximate_search_recall(spark, sf001):
     approx = approximate_search(spark, sf001).collect()
     qv = question_vectors(valid_requests(questions(spark, sf001), "search"))
