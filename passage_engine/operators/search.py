@@ -13,6 +13,8 @@ ANSWER_TOP_K = 3
 DEFAULT_TOP_K = {"search": SEARCH_TOP_K, "answer": ANSWER_TOP_K}
 
 HIT_COLUMNS = ["query_id", "rank", "score", "chunk_int_id", "source", "page_num", "chunk_index", "content"]
+# ranked hits (four numbers, about 40 bytes each) that may be shipped to every metadata task
+HIT_BROADCAST_ROWS = 4_000_000
 
 
 def validate_requests(questions: DataFrame, defaults: dict[str, int] | None = None) -> DataFrame:
@@ -63,14 +65,27 @@ def rank_entries(question_vectors: DataFrame, index_vectors: DataFrame, k: str |
     return ranked.withColumnRenamed("entry_id", "chunk_int_id")
 
 
-def attach_metadata(ranked: DataFrame, metadata: DataFrame) -> DataFrame:
+def hit_bound(question_vectors: DataFrame, k: str | int = "top_k") -> int:
+    """Most ranked hits a search can give: the sum over questions of their positive k."""
+    if isinstance(k, int):
+        n = F.count(F.lit(1)) * F.lit(max(0, k))
+    else:
+        n = F.sum(F.greatest(F.col(k).cast("bigint"), F.lit(0)))
+    row = question_vectors.agg(n.alias("n")).first()
+    return int(row["n"] or 0) if row is not None else 0
+
+
+def attach_metadata(ranked: DataFrame, metadata: DataFrame, *, max_hits: int | None = None) -> DataFrame:
     """Inner join of ranked entries with metadata; the smallest chunk_id wins a shared id.
 
     Only ranked entries are joined (late materialisation): the text of the whole index is
-    never shuffled for ranking, and AQE broadcasts the hits when they are small.
+    never shuffled for ranking. When ``max_hits`` proves the hits small (at most
+    ``HIT_BROADCAST_ROWS``), they are broadcast and the metadata is read in place, without a
+    shuffle of its text; otherwise both sides are shuffled on the id.
     """
     meta = metadata.select("chunk_int_id", "chunk_id", "source", "page_num", "chunk_index", "content")
-    joined = ranked.join(meta, "chunk_int_id")
+    small = max_hits is not None and max_hits <= HIT_BROADCAST_ROWS
+    joined = (F.broadcast(ranked) if small else ranked).join(meta, "chunk_int_id")
     best = joined.groupBy("query_id", "rank").agg(
         F.min_by(
             F.struct("score", "chunk_int_id", "source", "page_num", "chunk_index", "content"), "chunk_id"
@@ -95,7 +110,7 @@ def search_hits(
     ranked = rank_entries(question_vectors, index_vectors, **kw)
     if skip_negative_ids:
         ranked = ranked.where(F.col("chunk_int_id") >= 0)
-    return attach_metadata(ranked, metadata)
+    return attach_metadata(ranked, metadata, max_hits=hit_bound(question_vectors, kw.get("k", "top_k")))
 
 
 def nest_hits(requests: DataFrame, hits: DataFrame) -> DataFrame:

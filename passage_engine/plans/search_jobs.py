@@ -106,7 +106,7 @@ def lost_hit_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = S.valid_requests(questions(spark, data_dir), "search")
     qv = question_vectors(requests)
     ranked = S.rank_entries(qv, vectors).persist(StorageLevel.MEMORY_AND_DISK)
-    returned = S.attach_metadata(ranked.where(F.col("chunk_int_id") >= 0), metadata)
+    returned = S.attach_metadata(ranked.where(F.col("chunk_int_id") >= 0), metadata, max_hits=S.hit_bound(qv))
     per_q = ranked.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("n_ranked"), F.count(F.when(F.col("chunk_int_id") < 0, 1)).alias("n_negative")
     )

@@ -10,7 +10,13 @@ from passage_engine.backends.encoder import HashingEncoder
 from passage_engine.operators import index as I
 from passage_engine.operators.embedding import embed
 from passage_engine.operators.knn import knn_join
-from passage_engine.operators.search import attach_metadata, rank_entries, search_hits, validate_requests
+from passage_engine.operators.search import (
+    attach_metadata,
+    hit_bound,
+    rank_entries,
+    search_hits,
+    validate_requests,
+)
 from passage_engine.operators.vectors import infer_dimension, split_valid
 from passage_engine.session import scratch_path
 
@@ -247,3 +253,25 @@ def test_chunk_log_batch_replayed_twice(spark):
     log.apply(df, key=7)
     assert [(r.source, r.content) for r in log.current().collect()] == [("a.pdf", "newer text")]
     assert log.files().count() == 2
+
+
+def test_metadata_lookup_same_with_broadcast_hits(spark):
+    ranked = spark.createDataFrame(
+        [(1, 1, 5, 0.5), (1, 2, 6, 0.7), (2, 1, 5, 0.5), (2, 2, 9, 0.9)],
+        "query_id bigint, rank int, chunk_int_id bigint, score double",
+    )
+    # id 5 has two metadata rows (the smaller chunk_id wins); id 9 has none and is dropped
+    metadata = spark.createDataFrame(
+        [("b", 5, "s5", 1, 0, "five"), ("a", 5, "s5x", 1, 1, "five again"), ("c", 6, "s6", 2, 0, "six")], META
+    )
+    shuffled = sorted(attach_metadata(ranked, metadata).collect())
+    broadcast = sorted(attach_metadata(ranked, metadata, max_hits=4).collect())
+    assert shuffled == broadcast
+    assert [(r.query_id, r.rank, r.source) for r in shuffled] == [(1, 1, "s5x"), (1, 2, "s6"), (2, 1, "s5x")]
+
+
+def test_hit_bound_counts_positive_k_only(spark):
+    q = spark.createDataFrame([(1, 4), (2, 0), (3, -2), (4, 1)], "query_id bigint, top_k int")
+    assert hit_bound(q) == 5
+    assert hit_bound(q, 3) == 12
+    assert hit_bound(q.where("query_id > 10")) == 0
