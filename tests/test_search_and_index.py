@@ -275,3 +275,25 @@ def test_hit_bound_counts_positive_k_only(spark):
     assert hit_bound(q) == 5
     assert hit_bound(q, 3) == 12
     assert hit_bound(q.where("query_id > 10")) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_citations_point_at_the_prompt_contexts(spark, folder):
+    import os
+
+    from passage_engine.plans.answer_jobs import answer_citations, collect_contexts
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    contexts = {r.query_id: r.retrieved_contexts for r in collect_contexts(spark, data).collect()}
+    text = {r.chunk_int_id: r.content for r in
+            spark.read.parquet(f"{data}/index_metadata.parquet").groupBy("chunk_int_id")
+            .agg(F.min_by("content", "chunk_id").alias("content")).collect()}
+    cites = answer_citations(spark, data).collect()
+    per_q = {}
+    for r in cites:
+        per_q.setdefault(r.query_id, []).append(r)
+        assert contexts[r.query_id][r.position - 1] == text[r.chunk_int_id]
+    assert all(len(rows) == len(contexts[q]) for q, rows in per_q.items())
+    assert all(len(c) == 0 for q, c in contexts.items() if q not in per_q)
+    if folder == "sf0.01":
+        assert any(r.position != r.rank for r in cites)
