@@ -9,6 +9,8 @@ from passage_engine.operators.search import valid_requests
 from passage_engine.plans.index_jobs import cluster_index_vectors
 from passage_engine.plans.search_jobs import approximate_search, question_vectors, questions
 
+VEC2 = "chunk_int_id bigint, embedding array<float>"
+
 
 def test_kmeans_fixed_point(spark, sf001):
     rows = cluster_index_vectors(spark, sf001).collect()
@@ -68,3 +70,24 @@ def test_approximate_search_recall(spark, sf001):
     assert all(len(got.get(q, ())) == len(w) for q, w in want.items())
     recall = np.mean([len(w & got.get(q, set())) / len(w) for q, w in want.items()])
     assert recall >= 0.9
+
+
+def test_inverted_file_widens_probes_until_k_entries(spark):
+    from passage_engine.operators.approximate import ivf_search
+
+    rng = np.random.default_rng(3)
+    pts = np.concatenate([rng.normal(c, 0.05, size=(n, 2)) for c, n in (((0, 0), 30), ((5, 5), 3), ((-5, 5), 40))])
+    entries = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)], VEC2)
+    qs = spark.createDataFrame(
+        [(100, 4, [5.0, 5.0]), (101, 20, [5.0, 5.0]), (102, 500, [0.0, 0.0]), (103, 1, [-5.0, 5.0])],
+        "query_id bigint, top_k int, embedding array<float>",
+    )
+    exact = sorted(knn_join(qs, entries, "top_k").select("query_id", "rank", "entry_id", "score").collect())
+    for n_lists, n_probe in ((3, 1), (3, 3), (9, 1)):
+        got = ivf_search(qs, entries, "top_k", n_lists=n_lists, n_probe=n_probe).collect()
+        per_q = {}
+        for r in got:
+            per_q.setdefault(r.query_id, []).append(r)
+        assert {q: len(v) for q, v in per_q.items()} == {100: 4, 101: 20, 102: len(pts), 103: 1}
+        if n_probe == n_lists:
+            assert sorted((r.query_id, r.rank, r.chunk_int_id, r.score) for r in got) == [tuple(r) for r in exact]
