@@ -65,19 +65,20 @@ def one_per_id(chunks: DataFrame) -> DataFrame:
     return best.select("chunk_int_id", *[F.col(f"_c.{c}").alias(c) for c in cols]).select(*chunks.columns)
 
 
-def index_rows(chunks: DataFrame, dim: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(vectors, metadata, rejects) of a fresh index built from embedded chunks."""
-    ok, rejected, _ = valid_chunks(chunks, dim)
-    unique = one_per_id(ok.select(*METADATA_COLUMNS, "embedding"))
-    return unique.select(*VECTOR_COLUMNS), unique.select(*METADATA_COLUMNS), rejected
-
-
 def build_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -> None:
-    """Replace the index at ``paths`` with one vector and one metadata row per valid chunk id."""
-    vectors, metadata, rejected = index_rows(chunks, dim)
+    """Replace the index at ``paths`` with one vector and one metadata row per valid chunk id.
+
+    The one-row-per-id table is shuffled once and kept for both writes, so the chunk store
+    is not shuffled a second time and both tables hold the same ids.
+    """
+    ok, rejected, _ = valid_chunks(chunks, dim)
     rejected.select("chunk_id", "chunk_int_id", "source", "reason").write.mode("overwrite").parquet(paths.rejects)
-    metadata.write.mode("overwrite").parquet(paths.metadata)
-    vectors.write.mode("overwrite").parquet(paths.vectors)
+    unique = one_per_id(ok.select(*METADATA_COLUMNS, "embedding")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        unique.select(*METADATA_COLUMNS).write.mode("overwrite").parquet(paths.metadata)
+        unique.select(*VECTOR_COLUMNS).write.mode("overwrite").parquet(paths.vectors)
+    finally:
+        unique.unpersist()
 
 
 def append_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -> None:
