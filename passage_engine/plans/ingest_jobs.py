@@ -95,9 +95,14 @@ def ingest(uploads: DataFrame, chunk_table: str, errors_table: str, folder_table
     if folder_table:
         state.write.mode("overwrite").parquet(folder_table)
         state = spark.read.parquet(folder_table)
-    chunks, errors = embedded_chunks(U.scan_documents(state), encoder, parser, batch_size)
-    errors.write.mode("overwrite").parquet(errors_table)
-    chunks.write.mode("overwrite").parquet(chunk_table)
+    cached: list = []
+    chunks, errors = embedded_chunks(U.scan_documents(state), encoder, parser, batch_size, cached=cached)
+    try:
+        errors.write.mode("overwrite").parquet(errors_table)
+        chunks.write.mode("overwrite").parquet(chunk_table)
+    finally:
+        for df in cached:
+            df.unpersist()
     return spark.read.parquet(chunk_table)
 
 
@@ -106,9 +111,14 @@ def ingest_folder(spark: SparkSession, folder: str, chunk_table: str, errors_tab
     """Ingest the top-level ``*.pdf`` files of a real folder (a ``binaryFile`` scan) and
     overwrite the chunk table; one error row per unreadable file goes to ``errors_table``."""
     docs = U.read_pdf_folder(spark, folder, glob)
-    chunks, errors = embedded_chunks(docs, encoder, parser, batch_size)
-    errors.write.mode("overwrite").parquet(errors_table)
-    chunks.write.mode("overwrite").parquet(chunk_table)
+    cached: list = []
+    chunks, errors = embedded_chunks(docs, encoder, parser, batch_size, cached=cached)
+    try:
+        errors.write.mode("overwrite").parquet(errors_table)
+        chunks.write.mode("overwrite").parquet(chunk_table)
+    finally:
+        for df in cached:
+            df.unpersist()
     return spark.read.parquet(chunk_table)
 
 
