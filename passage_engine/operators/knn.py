@@ -361,9 +361,13 @@ def _blocked(q: DataFrame, e: DataFrame, exclude_self: bool, n_qb: int, n_eb: in
     qb = q.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(n_qb)).cast("int")).withColumn(
         "eb", F.explode(F.sequence(F.lit(0), F.lit(n_eb - 1)))
     )
-    # spread entries by row position, not by id, so one hot id cannot fill a block
-    eb = e.withColumn("eb", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_eb)).cast("int")).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1)))
+    # spread entries by row position, not by id, so one hot id cannot fill a block; each
+    # partition is sorted first, so positions (and blocks) are the same on every task attempt
+    # even when the input comes out of a shuffle in another order
+    eb = (
+        e.sortWithinPartitions("id", "vec")
+        .withColumn("eb", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_eb)).cast("int"))
+        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(n_qb - 1))))
     )
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
