@@ -86,3 +86,22 @@ def test_deduplicated_search_equals_one_search_per_request(spark):
     once = {tuple(r) for r in search_requests(reqs, vectors, metadata, dedupe=True).collect()}
     each = {tuple(r) for r in search_requests(reqs, vectors, metadata, dedupe=False).collect()}
     assert once == each and once
+
+
+@SETTINGS
+@given(
+    values=st.lists(st.tuples(st.integers(-2, 2), st.integers(-2, 2)), min_size=0, max_size=120),
+    parts=st.integers(1, 9),
+    want=st.integers(0, 70),
+)
+def test_seed_candidates_keep_the_first_distinct_vectors(spark, values, parts, want):
+    from passage_engine.operators.clustering import seed_candidates
+
+    rows = [(i, [float(a), float(b)]) for i, (a, b) in enumerate(values)]
+    df = spark.createDataFrame(rows, "chunk_int_id bigint, embedding array<float>").repartition(parts)
+
+    def first(d):
+        ordered = d.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(want)
+        return [tuple(r.embedding) for r in ordered.collect()]
+
+    assert first(seed_candidates(df, want)) == first(df)
