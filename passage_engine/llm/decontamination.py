@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from passage_engine.llm.storage import stored
+from passage_engine.llm.storage import sent_if_small, stored
 from passage_engine.llm.words import WordIds, bare_word, gram_hashes
 
 #: Bytes of test text that are sent to the tasks at once; more tests take more scans.
@@ -126,4 +126,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 5
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, coverage: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that contain no test; rows whose doc_id is NULL stay."""
     found = stored(find_contamination(docs, benchmark, min_match, coverage).select(F.col("doc_id").alias("_found")).distinct(), "leaks")
-    return docs.join(found, docs["doc_id"] == F.col("_found"), "left_anti").select([docs[c] for c in docs.columns])
+    return docs.join(sent_if_small(found), F.col("doc_id") == F.col("_found"), "left_anti").select([docs[c] for c in docs.columns])

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from passage_engine.llm.storage import stored
+from passage_engine.llm.storage import sent_if_small, stored
 
 _SCHEMA = "digest BINARY, keep_id BIGINT"
 
@@ -62,6 +62,7 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """
     marks = stored(index.add(docs).select("doc_id", "digest", "kept"), "marks")
     dropped = marks.where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    dropped = sent_if_small(stored(dropped, "dropped"))
     keyed = docs.withColumn("_digest_of_row", text_digest(docs["text"]))
     left = keyed.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest_of_row") == F.col("_digest")), "left_anti")
     if marks.where("kept").groupBy("doc_id", "digest").count().where("count > 1").limit(1).count():

@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from passage_engine.llm.storage import stored
+from passage_engine.llm.storage import sent_if_small, stored
 
 #: Filters up to this size are sent to the tasks; beyond it the exact join alone does the work.
 FILTER_BYTES = 64_000_000
@@ -241,7 +241,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     A line is cut at newlines only; a NULL or empty text is one empty line. The lines that
     stay are joined by newlines, unchanged. Rows without a doc_id lose nothing.
     """
-    drops = stored(index.repeated(), "line-drops").select(F.col("doc_id").alias("_doc"), F.col("keys").alias("_keys"))
+    drops = sent_if_small(stored(index.repeated(), "line-drops"), rows=300_000).select(F.col("doc_id").alias("_doc"), F.col("keys").alias("_keys"))
     rows = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"].cast("binary").alias("_text"))
-    joined = rows.join(drops, rows["doc_id"] == drops["_doc"], "left").select("doc_id", "_text", "_keys")
+    joined = rows.join(drops, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "_text", "_keys")
     return joined.mapInArrow(_without(index.least_chars), "doc_id bigint, text string, n_lines bigint, n_dropped bigint")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from passage_engine.llm.storage import stored
+from passage_engine.llm.storage import sent_if_small, stored
 
 LEVELS = ("domain", "lang", "source")
 #: Documents that share one sort task when a leaf is put in order.
@@ -92,4 +92,4 @@ def mix_documents(
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as ``mix`` says; rows that share a doc_id alike."""
     uses = stored(mix.groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").alias("_copies")), "mix")
-    return docs.join(uses, docs["doc_id"].eqNullSafe(uses["_doc"])).withColumn("epoch", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_doc", "_copies")
+    return docs.join(sent_if_small(uses), F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("epoch", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_doc", "_copies")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from passage_engine.llm.components import connected_components
-from passage_engine.llm.storage import stored
+from passage_engine.llm.storage import sent_if_small, stored
 from passage_engine.llm.words import WordIds, mixed, shingle_set
 
 #: Row-block keys per document and minima in each. Two sets of similarity s share no key with
@@ -129,7 +129,7 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     keys = heads.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
     first = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").select("key", "b")
     first = stored(first, "ngram-keys")
-    blocks = connected_components(keys.join(first, "key").where("a <> b").select("a", "b").distinct())
+    blocks = connected_components(keys.join(first, "key").select("a", "b"))
 
     # a block too large for one task is cut into parts, and every two parts meet in a tile
     sized = blocks.withColumnRenamed("node", "doc_id").join(heads.groupBy("doc_id").agg(F.sum("n_shingles").alias("n")), "doc_id")
@@ -140,7 +140,7 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         "doc_id", "component", F.expr("CAST(pmod(xxhash64(doc_id), parts) AS INT)").alias("own"), F.explode(F.expr("sequence(0, parts - 1)")).alias("other"), "parts").where("parts = 1 OR own <> other")
     placed = placed.select("doc_id", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text).where("text IS NOT NULL")
-    links = texts.join(placed, "doc_id").groupBy("component", "row", "col").applyInArrow(_linked(size, percent), "a bigint, b bigint")
+    links = texts.join(sent_if_small(stored(placed, "ngram-tiles")), "doc_id").groupBy("component", "row", "col").applyInArrow(_linked(size, percent), "a bigint, b bigint")
     linked = connected_components(links)
 
     grouped = classes.join(linked, F.col("head") == F.col("node"), "left").select("digest", F.coalesce("component", "head").alias("component_id"))
@@ -151,4 +151,4 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its component; NULL ids stay too."""
     copies = ngram_components(docs, size, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(stored(copies, "near-copies"), F.col("doc_id") == F.col("_copy"), "left_anti").select([docs[c] for c in docs.columns])
+    return docs.join(sent_if_small(stored(copies, "near-copies")), F.col("doc_id") == F.col("_copy"), "left_anti").select([docs[c] for c in docs.columns])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from passage_engine.session import scratch_path
 
@@ -15,3 +15,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of at most some fifty bytes that are sent to all executors instead of shuffling texts to them.
+SENT_ROWS = 2_000_000
+
+
+def sent_if_small(table: DataFrame, rows: int = SENT_ROWS) -> DataFrame:
+    """``table``, a stored one of narrow rows, marked for a broadcast join when it has few rows."""
+    return F.broadcast(table) if table.count() <= rows else table
