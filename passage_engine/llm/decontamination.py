@@ -125,5 +125,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 5
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, coverage: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that contain no test; rows whose doc_id is NULL stay."""
-    found = stored(find_contamination(docs, benchmark, min_match, coverage).select(F.col("doc_id").alias("_found")).distinct(), "leaks")
-    return docs.join(sent_if_small(found), F.col("doc_id") == F.col("_found"), "left_anti").select([docs[c] for c in docs.columns])
+    found = find_contamination(docs, benchmark, min_match, coverage).select(F.col("doc_id").alias("_found")).distinct()
+    found = sent_if_small(stored(found, "leaks"))
+    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")

@@ -64,7 +64,8 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     dropped = marks.where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
     dropped = sent_if_small(stored(dropped, "dropped"))
     keyed = docs.withColumn("_digest_of_row", text_digest(docs["text"]))
-    left = keyed.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest_of_row") == F.col("_digest")), "left_anti")
+    same = keyed["doc_id"].eqNullSafe(dropped["_id"]) & (keyed["_digest_of_row"] == dropped["_digest"])
+    left = keyed.join(dropped, same, "left_anti")
     if marks.where("kept").groupBy("doc_id", "digest").count().where("count > 1").limit(1).count():
         left = left.dropDuplicates(["doc_id", "_digest_of_row"])
     return left.select([left[c] for c in docs.columns])

@@ -64,8 +64,8 @@ def mix_documents(
 
     ``docs`` has doc_id, text and the three levels. The budget is ``budget_share`` times the
     tokens of all documents. Each source passes over its documents in epochs, each in an own
-    seeded order, at most ``max_epochs`` times; the last epoch is cut where the budget ends, so a
-    source never exceeds it. NULL levels are values of their own. Texts without words cost
+    seeded order, at most ``max_epochs`` times; the last epoch ends with the document of which half
+    still fits the budget. NULL levels are values of their own. Texts without words cost
     nothing and come along with any source that is used. Documents left out are not returned.
     """
     rows = stored(docs.select("doc_id", *LEVELS, word_count(docs["text"]).alias("tokens")), "mix-tokens")
@@ -85,11 +85,12 @@ def mix_documents(
     sums = sums.withColumn("before", F.sum("inside").over(Window.partitionBy("leaf").orderBy("bucket")) - F.col("inside")).drop("inside")
     upto = F.sum("tokens").over(Window.partitionBy("leaf", "bucket").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     taken = placed.withColumn("upto", upto).join(sums, ["leaf", "bucket"])
-    copies = F.least(F.lit(max_epochs), F.col("full") + (F.col("before") + F.col("upto") <= F.col("rest")).cast("int"))
+    copies = F.least(F.lit(max_epochs), F.col("full") + (F.col("before") + F.col("upto") - F.col("tokens") / 2 <= F.col("rest")).cast("int"))
     return taken.select("doc_id", *LEVELS, "tokens", copies.alias("copies")).where("copies > 0")
 
 
 def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as many times as ``mix`` says; rows that share a doc_id alike."""
-    uses = stored(mix.groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").alias("_copies")), "mix")
-    return docs.join(sent_if_small(uses), F.col("doc_id").eqNullSafe(F.col("_doc"))).withColumn("epoch", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_doc", "_copies")
+    """Each row of ``docs`` as many times as ``mix`` says, numbered by ``epoch``; rows that share a doc_id alike."""
+    uses = sent_if_small(stored(mix.groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").alias("_copies")), "mix"))
+    kept = [docs[c] for c in docs.columns if c != "epoch"]
+    return docs.join(uses, docs["doc_id"].eqNullSafe(uses["_doc"])).select(*kept, F.explode(F.sequence(F.lit(1), uses["_copies"])).alias("epoch"))

@@ -151,4 +151,5 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its component; NULL ids stay too."""
     copies = ngram_components(docs, size, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(sent_if_small(stored(copies, "near-copies")), F.col("doc_id") == F.col("_copy"), "left_anti").select([docs[c] for c in docs.columns])
+    copies = sent_if_small(stored(copies, "near-copies"))
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
