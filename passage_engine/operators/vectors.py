@@ -13,7 +13,7 @@ def infer_dimension(df: DataFrame, vector_col: str = "embedding", key: str | Non
 
     Ties go to the smaller length; None when no vector qualifies.
     """
-    lengths = df.where(F.size(vector_col) > 0).select(F.size(vector_col).alias("length"), *([key] if key else []))
+    lengths = df.where(F.array_size(vector_col) > 0).select(F.array_size(vector_col).alias("length"), *([key] if key else []))
     counted = lengths.groupBy("length").agg(
         (F.count_distinct(key) if key else F.count(F.lit(1))).alias("n")
     )
@@ -27,8 +27,8 @@ def rejection_reason(vector: Column | str, dim: int | None) -> Column:
     d = F.lit(-1 if dim is None else int(dim))
     return (
         F.when(v.isNull(), F.lit("null"))
-        .when(F.size(v) == 0, F.lit("empty"))
-        .when(F.size(v) != d, F.lit("wrong_length"))
+        .when(F.array_size(v) == 0, F.lit("empty"))
+        .when(F.array_size(v) != d, F.lit("wrong_length"))
         .when(~vector_is_finite(v), F.lit("non_finite"))
     )
 
@@ -46,7 +46,7 @@ def split_valid(df: DataFrame, dim: int | None, vector_col: str = "embedding") -
 def length_profile(df: DataFrame, vector_col: str = "embedding") -> DataFrame:
     """One row per vector length (NULL vectors form their own row): rows, chunks and sources."""
     return (
-        df.select(F.size(vector_col).cast("int").alias("length"), "chunk_id", "source")
+        df.select(F.array_size(vector_col).cast("int").alias("length"), "chunk_id", "source")
         .groupBy("length")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -32,7 +32,7 @@ def rejected_chunks(chunks: DataFrame) -> DataFrame:
         "chunk_int_id",
         "source",
         "reason",
-        F.size("embedding").cast("int").alias("length"),
+        F.array_size("embedding").cast("int").alias("length"),
         F.lit(d).cast("int").alias("dim"),
         "page_num",
         "chunk_index",

@@ -39,19 +39,23 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Size of the tables that ``df`` reads, as the optimizer estimates it; nothing is run."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(k).stats().sizeInBytes())) for k in range(leaves.size()))
+
+
 def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Round-robin a DataFrame over at least ``min_partitions`` tasks when its scan gives fewer.
+    """Deal a DataFrame with a small input out over ``min_partitions`` tasks.
 
     Costly per-row stages (parsing, encoding, vector scoring) should not run in one task just
-    because the input file has one row group; a large input already has many splits and is
-    left alone, so this adds no shuffle at scale.
+    because the input file has one row group. A scan that has enough splits is left alone, and
+    so is a shuffled frame whose input would fill that many, so this adds no shuffle at scale.
+    Only the plan is looked at: counting the partitions of a shuffled frame would run it.
     """
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        split = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        few = input_bytes(df) < min_partitions * split
+    else:
+        few = df.rdd.getNumPartitions() < min_partitions
+    return df.repartition(min_partitions) if few else df

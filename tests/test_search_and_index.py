@@ -224,13 +224,53 @@ def test_extractive_generator_respects_token_limit():
     from passage_engine.backends.generator import ExtractiveGenerator
     from passage_engine.operators.generation import DEFAULT_INSTRUCTION
 
-    prompt = DEFAULT_INSTRUCTION + "\n\nContext:\n- " + " ".join(f"w{i}" for i in range(300)) + "\n- second\n\nQuestion: q\nAnswer:"
+    prompt = DEFAULT_INSTRUCTION + "\n\nContext:\n- " + " ".join(f"w{i}" for i in range(300)) + "\n- second\n\nQuestion: w0 or w299?\nAnswer:"
     (answer,) = ExtractiveGenerator()([prompt], 256)
     assert answer.split() == [f"w{i}" for i in range(256)]
     (none,) = ExtractiveGenerator()([DEFAULT_INSTRUCTION + "\n\nContext:\n\n\nQuestion: q\nAnswer:"], 256)
     assert none == ""
 
 
+def test_extractive_generator_reads_every_context():
+    from passage_engine.backends.generator import ExtractiveGenerator
+    from passage_engine.operators.generation import DEFAULT_INSTRUCTION
+
+    prompt = DEFAULT_INSTRUCTION + "\n\nContext:\n- the port is up\n- none\n- first reset the edge, wait\n\nQuestion: Reset edge?\nAnswer:"
+    assert ExtractiveGenerator()([prompt]) == ["reset the edge,"]
+
+
+def test_shortest_quote():
+    from passage_engine.backends.quotes import shortest_quote
+
+    assert shortest_quote("Reset edge port?", ["the port is up", "to reset the edge, wait"]) == ("reset the edge,", 2, 2)
+    assert shortest_quote("a b", ["a x b a", "b a"]) == ("b a", 1, 2)  # a tie goes to the earlier context
+    assert shortest_quote("a-b", ["x a-b b"]) == ("a-b", 1, 2)  # one word can hold both terms
+    assert shortest_quote("?!", ["a"]) == shortest_quote("q", []) == ("", None, 0)
+
+
+def test_spreading_runs_no_job(spark):
+    from passage_engine.session import spread
+
+    grouped = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    group = "spreading"
+    spark.sparkContext.setJobGroup(group, "must stay empty")
+    spread(grouped, 4)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert list(jobs) == []
+
+
+def test_latest_upload_is_shuffled_without_older_bytes(spark):
+    from passage_engine.sources.uploads import upsert_uploads
+
+    uploads = spark.createDataFrame([(1, "a", b"x"), (2, "a", b"y"), (2, "a", b"y")], "seq bigint, filename string, content binary")
+    plan = upsert_uploads(uploads)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(filename" in plan
+    keyed_by_seq = [line for line in plan.split("\n") if "Exchange" in line and "seq" in line.split("ENSURE")[0]]
+    assert not any("content" in line for line in keyed_by_seq)
+    assert [(r.seq, bytes(r.content), r.n_versions) for r in upsert_uploads(uploads).collect()] == [(2, b"y", 2)]
+
+
 def test_merge_resumes_after_metadata_landed_without_vectors(spark):
     paths = I.IndexPaths(scratch_path(spark, "test_resume"))
     I.build_index(chunks_with_ids(spark, [1, 2]), paths)
