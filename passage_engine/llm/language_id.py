@@ -160,7 +160,7 @@ def train_tagger(docs: DataFrame, documents_per_language: int = 300, words_per_l
 class _Reader:
     """Predicts texts one after the other and remembers the words that it has read."""
 
-    def __init__(self, model: ByteTagger, remembered: int = 400_000):
+    def __init__(self, model: ByteTagger, remembered: int = 150_000):
         self.model, self.remembered = model, remembered
         self.known: dict[bytes, int] = {}
         self.table = np.zeros((0, len(model.languages) + 1), np.float32)

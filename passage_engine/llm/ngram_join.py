@@ -22,8 +22,8 @@ from passage_engine.llm.words import WordIds, mixed, shingle_set
 #: probability (1 - s ** MINIMA) ** KEYS: 3e-12 at 0.85 and 4e-8 at 0.8. By chance they share one
 #: with about KEYS * s ** MINIMA: 6e-5 at 0.1.
 KEYS, MINIMA = 56, 6
-#: n-grams that one block holds at most (about 100 MB); larger blocks are cut into tiles.
-BLOCK_NGRAMS = 6_000_000
+#: n-grams that one block holds at most (about 80 MB); larger blocks are cut into tiles.
+BLOCK_NGRAMS = 2_000_000
 
 _SKETCH = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
 

@@ -42,7 +42,7 @@ def _terms(text: bytes) -> set[str]:
 class Voters(dict):
     """Maps a raw word to what it can make fire: the word, its lexicon voters, its beginnings."""
 
-    def __init__(self, number_of: dict[str, int], limit: int = 300_000):
+    def __init__(self, number_of: dict[str, int], limit: int = 120_000):
         super().__init__()
         self.number_of, self.limit = number_of, limit
         self.count = 1 + max(number_of.values(), default=-1)

@@ -24,7 +24,7 @@ def bare_word(word: bytes) -> bytes:
 class WordIds(dict):
     """Maps a word to its 64-bit id, remembering at most ``limit`` words per task."""
 
-    def __init__(self, normalise: Callable[[bytes], bytes] | None = None, limit: int = 300_000):
+    def __init__(self, normalise: Callable[[bytes], bytes] | None = None, limit: int = 120_000):
         super().__init__()
         self.normalise, self.limit = normalise, limit
 
