@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from passage_engine.llm.storage import sent_if_small, stored
+from passage_engine.llm.storage import free_memory, sent_if_small, stored
 from passage_engine.llm.words import WordIds, bare_word, gram_hashes
 
 #: Bytes of test text that are sent to the tasks at once; more tests take more scans.
@@ -94,6 +94,8 @@ def _matcher(items: list[tuple[int, bytes]], min_match: int, coverage: float):
                             out.append({"doc_id": doc, "item_id": item, "coverage": share,
                                         "tiles": [{"test_word": p, "doc_word": q, "words": n} for p, q, n in sorted(found)]})
             yield pa.RecordBatch.from_pylist(out, schema=_FOUND)
+        del ids
+        free_memory()
     return run
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from passage_engine.llm.storage import stored
+from passage_engine.llm.storage import free_memory, stored
 
 #: Bytes of a word that the network reads at once; a longer word is read in pieces.
 PIECE = 24
@@ -201,6 +201,8 @@ def identify_language(docs: DataFrame, model: ByteTagger, keep: list[str | Colum
             kept = batch.schema.names[:-1]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=[*kept, "lang_pred", "score"])
+        del reader
+        free_memory()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     return docs.select(*keep, docs[text].alias("_text")).mapInArrow(run, f"{fields}, lang_pred string, score double")
@@ -213,5 +215,7 @@ def keep_known_languages(docs: DataFrame, model: ByteTagger, least_score: float
         for batch in batches:
             names, scores = reader.predict(batch.column(text))
             yield batch.filter(pa.array([name != "und" and score >= least_score for name, score in zip(names, scores)], pa.bool_()))
+        del reader
+        free_memory()
 
     return docs.mapInArrow(run, docs.schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from passage_engine.llm.components import connected_components
-from passage_engine.llm.storage import sent_if_small, stored
+from passage_engine.llm.storage import free_memory, sent_if_small, stored
 from passage_engine.llm.words import WordIds, mixed, shingle_set
 
 #: Row-block keys per document and minima in each. Two sets of similarity s share no key with
@@ -54,6 +54,8 @@ def _sketches(size: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "keys"])
+        del ids
+        free_memory()
     return run
 
 
@@ -105,6 +107,8 @@ def _linked(size: int, percent: int):
         ids, docs = WordIds(), block.column("doc_id").to_pylist()
         sets = [shingle_set(ids.of(text.as_py().lower().split()), size) for text in block.column("text")]
         links = linked_in_block(sets, percent)
+        del sets, ids
+        free_memory()
         return pa.table({"a": pa.array([docs[i] for i, _ in links], pa.int64()), "b": pa.array([docs[j] for _, j in links], pa.int64())})
     return run
 

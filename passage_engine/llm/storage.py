@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from passage_engine.session import scratch_path
@@ -24,3 +27,14 @@ SENT_ROWS = 2_000_000
 def sent_if_small(table: DataFrame, rows: int = SENT_ROWS) -> DataFrame:
     """``table``, a stored one of narrow rows, marked for a broadcast join when it has few rows."""
     return F.broadcast(table) if table.count() <= rows else table
+
+
+def free_memory() -> None:
+    """Give what a finished task has freed back to the system.
+
+    Python workers live on between tasks and would hold it beside the executor's own memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
