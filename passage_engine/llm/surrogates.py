@@ -19,7 +19,7 @@ GIVEN = {
     "m_cyrillic": "Антон Борис Вадим Глеб Денис Егор Захар Иван Кирилл Лев Максим Олег Павел Роман Семён Тимур".split(),
     "f_cyrillic": "Алла Вера Галина Дарья Елена Жанна Зоя Инна Кира Лидия Мария Нина Ольга Раиса София Юлия".split(),
 }
-#: Syllables of surrogate family names by script; with four of them there are 65,536 names.
+#: Syllables of surrogate family names by script; four make 65,536 names, and each further draw adds one.
 SYLLABLES = {"latin": "ba do fe gi ka lo me ni pa ro se ti va wo ze mu".split(), "cyrillic": "ба до фе ги ка ло ме ни па ро се ти ва во зе му".split()}
 
 _NAME = r"(?:" + "|".join(TITLES) + r")\.?\x20\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?"
@@ -48,9 +48,15 @@ def identity(entity: Column) -> Column:
     return F.when(numeric, F.regexp_replace(entity, r"[^\d+]", "")).otherwise(F.lower(entity))
 
 
-def _pick(items: list[str], digest: Column, at: int) -> Column:
+def _pick(items: list[str], digest: Column, at: int | Column) -> Column:
     """One of 16 items by a hexadecimal digit of ``digest``."""
-    return F.element_at(F.array(*map(F.lit, items)), F.conv(F.substring(digest, at, 1), 16, 10).cast("int") + 1)
+    digit = F.substr(digest, F.lit(at), F.lit(1))
+    return F.element_at(F.array(*map(F.lit, items)), F.conv(digit, 16, 10).cast("int") + 1)
+
+
+def _syllables(script: str, digest: Column, count: Column) -> Column:
+    """A word of ``count`` syllables, from the eleventh digit of ``digest`` on."""
+    return F.array_join(F.transform(F.sequence(F.lit(10), count + 9), lambda at: _pick(SYLLABLES[script], digest, at % 64 + 1)), "")
 
 
 def _redrawn(text: Column, digest: Column) -> Column:
@@ -70,22 +76,23 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
 
     Mail addresses keep their form and end in ``example.com``; phone numbers keep the country code,
     card numbers the first digit and a valid check digit, addresses four numbers up to 255; names
-    keep title, gender, script and number of words.
+    keep title, gender, script and number of words. Family names and the hosts of mail addresses
+    grow with ``attempt``, and phone numbers after eight of them, so there are always more to draw.
     """
     same = identity(entity)
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), same), 256)
-    mail = F.concat(_redrawn(F.substring_index(entity, "@", 1), digest), F.lit("@"), F.substring(F.translate(digest, "0123456789", "ghijkmnpqr"), 50, 6), F.lit(".example.com"))
+    mail = F.concat(_redrawn(F.substring_index(entity, "@", 1), digest), F.lit("@"), F.substr(F.translate(digest, "0123456789", "ghijkmnpqr"), F.lit(50), attempt + 6), F.lit(".example.com"))
     octets = [F.conv(F.substring(digest, at, 2), 16, 10) for at in (1, 3, 5, 7)]
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[\x20.(-])|^\+\d", 0)
     # digits are drawn by their place among the digits, so that every spelling gives the same number
-    phone = F.concat(country, _numbered(F.substr(entity, F.length(country) + 1), digest))
+    phone = F.concat(country, _numbered(F.substr(entity, F.length(country) + 1), digest), F.substr(F.translate(digest, "abcdef", "274913"), F.lit(40), F.greatest(attempt - 8, F.lit(0))))
     card = F.concat(F.substring(entity, 1, 1), _numbered(F.substr(entity, F.lit(2)), digest))
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     title = F.regexp_extract(entity, r"^\S+", 0)
     male = F.regexp_replace(title, r"\.$", "").isin([t for t, g in TITLES.items() if g == "m"])
     given, family = F.lit(""), F.lit("")
     for name in SYLLABLES:
-        family = F.when(script == name, F.initcap(F.concat(*(_pick(SYLLABLES[name], digest, at) for at in (11, 12, 13, 14))))).otherwise(family)
+        family = F.when(script == name, F.initcap(_syllables(name, digest, attempt + 4))).otherwise(family)
         given = F.when(script == name, F.when(male, _pick(GIVEN["m_" + name], digest, 10)).otherwise(_pick(GIVEN["f_" + name], digest, 10))).otherwise(given)
     person = F.concat_ws(" ", title, F.when(F.size(F.split(entity, " ")) > 2, given), family)
     kind = kind_of(entity)
