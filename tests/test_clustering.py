@@ -91,3 +91,27 @@ def test_inverted_file_widens_probes_until_k_entries(spark):
         assert {q: len(v) for q, v in per_q.items()} == {100: 4, 101: 20, 102: len(pts), 103: 1}
         if n_probe == n_lists:
             assert sorted((r.query_id, r.rank, r.chunk_int_id, r.score) for r in got) == [tuple(r) for r in exact]
+
+
+def test_inverted_file_scores_every_vector_of_an_id(spark):
+    from passage_engine.operators.approximate import ivf_search
+
+    rng = np.random.default_rng(5)
+    rows = [(int(i), [float(x) for x in rng.normal(0, 3, 2)]) for i in rng.integers(0, 40, 150)]
+    rows += [(7, [4.0 + j / 100, 4.0]) for j in range(20)]  # one id with more near vectors than k
+    qs = spark.createDataFrame([(1, 5, [4.0, 4.0]), (2, 12, [-3.0, 0.0]), (3, 99, [0.0, 0.0])],
+                               "query_id bigint, top_k int, embedding array<float>")
+    best = {}
+    for q in qs.collect():
+        for i, v in rows:
+            d = sum((np.float64(np.float32(a)) - b) ** 2 for a, b in zip(v, q.embedding))
+            best[q.query_id, i] = min(d, best.get((q.query_id, i), np.inf))
+    n = len({i for i, _ in rows})
+    entries = spark.createDataFrame(rows, VEC2)
+    for n_lists, n_probe in ((6, 6), (6, 1)):
+        got = ivf_search(qs, entries, "top_k", n_lists=n_lists, n_probe=n_probe).collect()
+        for query, k in ((1, 5), (2, 12), (3, n)):
+            ids = [r.chunk_int_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == query]
+            assert len(ids) == len(set(ids)) == k
+            if n_probe == n_lists:
+                assert ids == sorted({i for i, _ in rows}, key=lambda i: (best[query, i], i))[:k]
