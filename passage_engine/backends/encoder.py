@@ -70,10 +70,15 @@ class HashingEncoder:
 class OnnxSentenceEncoder:
     """Sentence-transformers style encoder exported to ONNX: mean pooling, then unit length.
 
+    A text of more than ``max_length`` tokens is read in windows of that length, each sharing a
+    quarter with the one before; the mean goes over the tokens of all its windows.
     ``model_dir`` holds ``model.onnx`` and ``tokenizer.json``; nothing is downloaded. The
     session loads once per Python worker.
     """
 
+    #: Windows that the model reads at once.
+    BATCH = 64
+
     def __init__(self, model_dir: str, max_length: int = 256):
         self.model_dir = model_dir
         self.max_length = max_length
@@ -92,7 +97,7 @@ class OnnxSentenceEncoder:
             from tokenizers import Tokenizer
 
             tok = Tokenizer.from_file(f"{self.model_dir}/tokenizer.json")
-            tok.enable_truncation(self.max_length)
+            tok.enable_truncation(self.max_length, stride=self.max_length // 4)
             tok.enable_padding()
             self._tokenizer = tok
             self._session = onnxruntime.InferenceSession(
@@ -102,14 +107,22 @@ class OnnxSentenceEncoder:
     def __call__(self, texts: list[str]) -> np.ndarray:
         self._load()
         enc = self._tokenizer.encode_batch(list(texts))
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feeds = {"input_ids": ids, "attention_mask": mask}
+        windows = [(i, w) for i, e in enumerate(enc) for w in (e, *e.overflowing)]
         names = {i.name for i in self._session.get_inputs()}
-        if "token_type_ids" in names:
-            feeds["token_type_ids"] = np.zeros_like(ids)
-        hidden = self._session.run(None, feeds)[0]
-        m = mask[:, :, None].astype(np.float32)
-        pooled = (hidden * m).sum(axis=1) / np.clip(m.sum(axis=1), 1e-9, None)
+        sums, tokens = 0.0, np.zeros((len(enc), 1), dtype=np.float32)
+        for start in range(0, len(windows), self.BATCH):
+            rows, part = zip(*windows[start : start + self.BATCH])
+            ids = np.array([w.ids for w in part], dtype=np.int64)
+            mask = np.array([w.attention_mask for w in part], dtype=np.int64)
+            feeds = {"input_ids": ids, "attention_mask": mask}
+            if "token_type_ids" in names:
+                feeds["token_type_ids"] = np.zeros_like(ids)
+            hidden = self._session.run(None, feeds)[0]
+            m = mask[:, :, None].astype(np.float32)
+            if start == 0:
+                sums = np.zeros((len(enc), hidden.shape[2]), dtype=np.float32)
+            np.add.at(sums, list(rows), (hidden * m).sum(axis=1))
+            np.add.at(tokens, list(rows), m.sum(axis=1))
+        pooled = sums / np.clip(tokens, 1e-9, None)
         norms = np.linalg.norm(pooled, axis=1, keepdims=True)
         return (pooled / np.clip(norms, 1e-12, None)).astype(np.float32)
