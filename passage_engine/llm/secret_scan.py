@@ -6,6 +6,7 @@ Everything is a column expression, so the scan runs inside Spark's own operators
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -19,18 +20,20 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{14,}", 0, 18, r"AKIA[A-Z0-9]{14}"),
     "hex": (r"[0-9a-f]{16,}", 0, 16, r"[0-9a-f]{16}"),
 }
-#: Strings that the Markov models judge: 16 or more letters, digits and signs with a digit.
-CANDIDATE = r"(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Strings that the Markov models judge: 12 or more letters, digits and signs.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{12,}"
+#: Shorter strings than this need a higher mean ratio, so that their sum is as high.
+FULL_LENGTH = 16
 #: Characters that the models know; others count as one more.
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _STATES = len(LETTERS) + 1
 _NO_MATCH = "CAST(array() AS array<struct<start:int,end:int,value:string>>)"
 
 
-def find_all(text: Column, pattern: str, group: int = 0) -> Column:
+def find_all(text: Column, pattern: str, group: int = 0, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
     """Every leftmost, non-overlapping match: array of (start, end, value), in code points.
 
-    ``value`` is the given group. The text is cut into pieces that each end with a match;
+    ``value`` is the given group; matches whose value is not ``wanted`` are left out. The text is cut into pieces that each end with a match;
     adding up their lengths gives the positions.
     """
     pieces = rf"(?s)(.*?)(?:({pattern})|\z)"
@@ -41,7 +44,7 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.length(piece["hit"])
         hit = F.array(F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value")))
-        return F.struct(end.alias("at"), F.when(start < end, F.concat(state["found"], hit)).otherwise(state["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.when((start < end) & wanted(piece["value"]), F.concat(state["found"], hit)).otherwise(state["found"]).alias("found"))
 
     return F.aggregate(cut, none, step)["found"]
 
@@ -96,9 +99,9 @@ def _randomness(value: Column, ratios: Column) -> Column:
 def scan_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0) -> DataFrame:
     """``docs`` with ``secrets``: array of (start, rank, kind, end) ordered by start, then kind.
 
-    Kinds are those of ``KINDS`` and ``random``: a string of 16 or more letters, digits and signs
-    with both a letter and a digit, outside all other kinds, whose characters follow each other
-    as in random strings. Positions are code points, the end exclusive. NULL is an empty text.
+    Kinds are those of ``KINDS`` and ``random``: a string of 12 or more letters, digits and signs
+    with a letter, outside all other kinds, whose characters follow each other as in random
+    strings: their mean ratio is ``least_ratio``, or more in strings under ``FULL_LENGTH``. Positions are code points, the end exclusive. NULL is an empty text.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
@@ -107,8 +110,12 @@ def scan_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0)
         return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
     known = F.concat(*(spans(known_secrets(text, kind), kind, k) for k, kind in enumerate(KINDS)))
-    judged = F.filter(find_all(text, CANDIDATE), lambda s: s["value"].rlike("[A-Za-z]") & (_randomness(s["value"], table) >= least_ratio))
-    free = F.filter(spans(judged, "random", len(KINDS)), lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+
+    def is_random(value: Column) -> Column:
+        least = least_ratio * F.greatest(F.lit(1.0), FULL_LENGTH / F.length(value))
+        return value.rlike("[A-Za-z]") & (_randomness(value, table) >= least)
+
+    free = F.filter(spans(find_all(text, CANDIDATE, wanted=is_random), "random", len(KINDS)), lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     quick = text.rlike("|".join([*(kind[3] for kind in KINDS.values()), CANDIDATE]))
     none = F.expr("CAST(array() AS array<struct<start:int,rank:int,kind:string,end:int>>)")
     return docs.withColumn("secrets", F.when(quick, F.array_sort(F.concat(known, free))).otherwise(none))
