@@ -26,6 +26,8 @@ BEGINNINGS, REPEATS = (4, 5, 6, 7), (1, 2, 3)
 #: A term becomes part of a voter when at least this share of the documents that hold it is toxic:
 #: the lower end of a 95 % interval, as if there were as many clean as toxic documents.
 LEAST_PRECISION = 0.75
+#: Fewer toxic documents than this are never enough evidence for ``LEAST_PRECISION``.
+LEAST_DOCUMENTS = 12
 
 
 def _beginnings(word: str) -> list[str]:
@@ -138,23 +140,32 @@ def _term_counts(wanted: set[str] | None):
 
 
 def _voters(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, most: int) -> dict[str, int]:
-    """Terms with enough evidence, numbered by voter: words and beginnings of one stem apart."""
+    """Terms with enough evidence, numbered by voter: words and beginnings of one stem apart.
+
+    With more than ``most`` voters, the rarer ones share the last tenth of the numbers, each with
+    others of like precision and frequency.
+    """
     chosen = []
     for term, hits in toxic.items():
         misses = clean.get(term, 0) * n_toxic / max(1, n_clean)
         n, share, z = hits + misses, hits / (hits + misses), 2.0
         low = (share + z * z / (2 * n) - z * np.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
         if low >= LEAST_PRECISION:
-            chosen.append((-hits, term))
-    stems: dict[str, int] = {}
-    number_of: dict[str, int] = {}
-    patterns = {term[:-1] for _, term in chosen if term[-2:-1] == "*"}
-    for _, term in sorted(chosen):
+            chosen.append((-hits, term, low))
+    voters: dict[str, tuple[float, int]] = {}
+    voter_of: dict[str, str] = {}
+    patterns = {term[:-1] for _, term, _ in chosen if term[-2:-1] == "*"}
+    for hits, term, low in sorted(chosen):
         stem = next((b for b in _beginnings(term) if b in patterns), term)
         voter = (term[-1] if term[-2:-1] == "*" else "lexicon") + " " + stem
-        if voter in stems or len(stems) < most:
-            number_of[term] = stems.setdefault(voter, len(stems))
-    return number_of
+        voters.setdefault(voter, (round(low, 1), hits))
+        voter_of[term] = voter
+    shared = max(1, most // 10) if len(voters) > most else 0
+    own = list(voters)[:most - shared] if shared else list(voters)
+    numbers = {voter: k for k, voter in enumerate(own)}
+    rest = sorted(voters.keys() - numbers.keys(), key=lambda voter: (voters[voter], voter))
+    numbers |= {voter: len(own) + k * shared // len(rest) for k, voter in enumerate(rest)}
+    return {term: numbers[voter] for term, voter in voter_of.items()}
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 6_000, most_voters: int = 200) -> ToxicityModel:
@@ -174,11 +185,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, documents: int = 6_000, m
 
     def count(toxic: int, wanted: set[str] | None, least: int) -> dict[str, int]:
         rows = sample.where(F.col("toxic") == toxic).select("text").mapInArrow(_term_counts(wanted), "term string, documents bigint")
-        rows = rows.groupBy("term").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(50_000)
+        rows = rows.groupBy("term").agg(F.sum("documents").alias("n")).where(F.col("n") >= least)
         return {r["term"]: r["n"] for r in rows.collect()}
 
     found = {int(r["toxic"]): r["count"] for r in sample.groupBy("toxic").count().collect()}
-    toxic = count(1, None, 3)
+    toxic = count(1, None, LEAST_DOCUMENTS)
     number_of = _voters(toxic, count(0, set(toxic), 1), found.get(1, 0), found.get(0, 0), most_voters)
     parts = sample.select("text").mapInArrow(_feature_rows(number_of), "features binary").collect()
     width = Voters(number_of).count + 1
