@@ -157,16 +157,26 @@ def train_tagger(docs: DataFrame, documents_per_language: int = 300, words_per_l
     return ByteTagger(languages).fit([words[k] for k in order], labels[order])
 
 
+#: Allowance for the certainty of a text, divided by the square root of its number of words.
+SHORT_TEXT = 0.5
+
+
 class _Reader:
     """Predicts texts one after the other and remembers the words that it has read."""
 
     def __init__(self, model: ByteTagger, remembered: int = 150_000):
         self.model, self.remembered = model, remembered
         self.known: dict[bytes, int] = {}
-        self.table = np.zeros((0, len(model.languages) + 1), np.float32)
+        self.table = np.zeros((0, len(model.languages) + 2), np.float32)
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
-        names, scores, part, size = [], [], [], 0
+    def predict(self, texts: pa.Array) -> tuple[list[str], list[float], list[float]]:
+        """Language, score and certainty of each text.
+
+        The certainty is the mean probability of each word's own best language, so a text that mixes
+        known languages has a high one and a text in another language a low one. As it varies more
+        in short texts, they get an allowance.
+        """
+        names, scores, certain, part, size = [], [], [], [], 0
         for k, text in enumerate(texts.cast(pa.binary())):
             text = text.as_py() or b""
             part.append((words_of(text), any(map(str.isalpha, text.decode("utf-8", "replace")))))
@@ -178,14 +188,16 @@ class _Reader:
             new = list(set().union(*(words for words, _ in part)) - self.known.keys())
             if new:
                 self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-                self.table = np.concatenate([self.table, self.model.sums(new)])
+                sums = self.model.sums(new)
+                self.table = np.concatenate([self.table, np.column_stack([sums[:, :-1].max(1), sums])])
             for words, letters in part:
                 total = self.table[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0, dtype=np.float64)
-                best, known = int(total[:-1].argmax()), letters and total[-1] > 0
+                best, known = int(total[1:-1].argmax()), letters and total[-1] > 0
                 names.append(self.model.languages[best] if known else "und")
-                scores.append(min(1.0, float(total[best] / total[-1])) if known else 0.0)
+                scores.append(min(1.0, float(total[1 + best] / total[-1])) if known else 0.0)
+                certain.append(float(total[0] / total[-1]) + SHORT_TEXT / len(words) ** 0.5 if known else 0.0)
             part, size = [], 0
-        return names, scores
+        return names, scores, certain
 
 
 def identify_language(docs: DataFrame, model: ByteTagger, keep: list[str | Column], text: str = "text") -> DataFrame:
@@ -197,7 +209,7 @@ def identify_language(docs: DataFrame, model: ByteTagger, keep: list[str | Colum
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
         for batch in batches:
-            names, scores = reader.predict(batch.column("_text"))
+            names, scores, _ = reader.predict(batch.column("_text"))
             kept = batch.schema.names[:-1]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=[*kept, "lang_pred", "score"])
@@ -208,13 +220,32 @@ def identify_language(docs: DataFrame, model: ByteTagger, keep: list[str | Colum
     return docs.select(*keep, docs[text].alias("_text")).mapInArrow(run, f"{fields}, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, model: ByteTagger, least_score: float = 0.3, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language with at least ``least_score``, unchanged."""
+def least_certainty(docs: DataFrame, model: ByteTagger, documents: int = 20_000, lost: float = 0.002) -> float:
+    """The certainty that all but a share ``lost`` of the labelled documents (text, lang) reach.
+
+    It is measured on about ``documents`` of them, chosen by another hash than those to learn from.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(model)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(reader.predict(batch.column("text"))[2], pa.float64())], names=["certainty"])
+        del reader
+        free_memory()
+
+    docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text")
+    share = int(1e6 * min(1, documents / max(1, docs.count())))
+    sample = docs.where(F.pmod(F.xxhash64(F.lit("certainty"), "text"), F.lit(1_000_000)) < share)
+    found = sample.mapInArrow(run, "certainty double").where("certainty > 0")
+    return found.agg(F.percentile("certainty", F.lit(lost))).first()[0] or 0.0
+
+
+def keep_known_languages(docs: DataFrame, model: ByteTagger, least: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in languages of ``model``, unchanged: its certainty is at least ``least``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
         for batch in batches:
-            names, scores = reader.predict(batch.column(text))
-            yield batch.filter(pa.array([name != "und" and score >= least_score for name, score in zip(names, scores)], pa.bool_()))
+            names, _, certain = reader.predict(batch.column(text))
+            yield batch.filter(pa.array([name != "und" and c >= least for name, c in zip(names, certain)], pa.bool_()))
         del reader
         free_memory()
 
