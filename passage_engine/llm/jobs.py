@@ -5,9 +5,11 @@ Each takes (spark, data_dir) and works on all rows and whole texts.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from passage_engine.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, ngram_join, secret_scan, surrogates, toxicity
+from passage_engine.llm import decontamination, exact_dedup, filter_audit, language_id, line_dedup, mixing, ngram_join, page_text, secret_scan, source_divergence, surrogates, toxicity
 from passage_engine.session import scratch_path
 from passage_engine.sources.tables import read_table
 
@@ -15,6 +17,11 @@ from passage_engine.sources.tables import read_table
 LANGUAGE_WEIGHTS = {"lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
 
 
+def reference_sql(name: str) -> str:
+    """What a job returns, as SQL for DuckDB over the tables registered as views."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by a network trained on three quarters of the labelled ones."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
@@ -85,3 +92,19 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     index = line_dedup.LineIndex(spark, scratch_path(spark, "line-index"))
     index.insert(docs)
     return line_dedup.drop_repeated_lines(docs, index).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order, with the labelled losses."""
+    failed = filter_audit.failed_filters(read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"]))
+    return filter_audit.filter_interactions(failed, read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"]))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words mark each of them."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents", ["text", "lang", "source"]))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_main_text(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
