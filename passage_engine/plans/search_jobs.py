@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from passage_engine.operators import diagnostics as D
 from passage_engine.operators import search as S
+from passage_engine.operators.keywords import build_keyword_index, keyword_hits
 from passage_engine.plans.common import default_encoder, saved_index, write_side_table
-from passage_engine.session import default_parallelism, spread
+from passage_engine.session import default_parallelism, scratch_path, spread
 from passage_engine.sources.tables import read_table
 
 
@@ -143,3 +144,14 @@ def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors, _ = saved_index(spark, data_dir)
     requests = S.valid_requests(questions(spark, data_dir), "search")
     return ivf_search(question_vectors(requests), vectors, "top_k")
+
+
+def keyword_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Valid search requests answered by shared words, from an inverted index built at ``target``."""
+    root = target or scratch_path(spark, "keyword_index")
+    _, metadata = saved_index(spark, data_dir)
+    build_keyword_index(metadata, root)
+    requests = S.valid_requests(questions(spark, data_dir), "search")
+    hits = keyword_hits(requests, root)
+    return hits.join(metadata.dropDuplicates(["chunk_id"]), "chunk_id").select(
+        "query_id", "rank", "score", "chunk_id", "source", "page_num", "chunk_index", "content")
