@@ -22,6 +22,10 @@ class HashingEncoder:
         self.dim = int(dim)
         self._cache: dict[str, int] | None = None
 
+    @property
+    def name(self) -> str:
+        return f"hashing-{self.dim}"
+
     def __getstate__(self):
         return {"dim": self.dim}
 
@@ -91,6 +95,10 @@ class OnnxSentenceEncoder:
     def __setstate__(self, state):
         self.__init__(state["model_dir"], state["max_length"])
 
+    @property
+    def name(self) -> str:
+        return "onnx-" + self.model_dir.rstrip("/").rsplit("/", 1)[-1]
+
     def _load(self):
         if self._session is None:
             import onnxruntime

@@ -1,19 +1,26 @@
 """The exact vector index as two Parquet tables: vectors (id, embedding) and chunk metadata.
 
-Layout of an index folder: ``vectors/``, ``metadata/`` and ``rejects/``. Nothing is trained or
-compressed; search scans every vector. Writes follow one rule: metadata is written before
-vectors, so a stop between the two never leaves vectors that search can rank but not return.
+Nothing is trained or compressed; search scans every vector. A job that replaces a table writes
+it to a new folder of the index, and then adds one small record that names both tables and the
+encoder of the vectors. Readers follow the latest record, so they see both new tables or
+neither, also after a stop; folders of earlier records stay for readers that still use them. An
+index without a record has its tables in ``vectors/`` and ``metadata/``. Jobs that only add rows
+append to the current tables, metadata before vectors, so a stop between the two never leaves
+vectors that search can rank but not return.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passage_engine.operators.diagnostics import latest_chunks_by_position
 from passage_engine.operators.vectors import infer_dimension, split_valid
+from passage_engine.sources.tables import read_written
 
 METADATA_COLUMNS = ["chunk_id", "chunk_int_id", "source", "page_num", "chunk_index", "content"]
 VECTOR_COLUMNS = ["chunk_int_id", "embedding"]
@@ -35,11 +42,60 @@ class IndexPaths:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
+
+@dataclass(frozen=True)
+class IndexRecord:
+    """The current tables of an index, and the encoder that made its vectors (None: not recorded)."""
+
+    number: int
+    vectors: str
+    metadata: str
+    encoder: str | None = None
+    dimension: int | None = None
+
+
+RECORD_SCHEMA = "number bigint, vectors string, metadata string, encoder string, dimension int"
+
+
+def current_record(spark: SparkSession, paths: IndexPaths) -> IndexRecord:
+    latest = read_written(spark, paths.records, RECORD_SCHEMA).orderBy(F.desc("number")).first()
+    return IndexRecord(**latest.asDict()) if latest else IndexRecord(0, "vectors", "metadata")
+
+
+def publish(spark: SparkSession, paths: IndexPaths, record: IndexRecord) -> None:
+    """Make the tables of ``record`` the current ones."""
+    row = (record.number, record.vectors, record.metadata, record.encoder, record.dimension)
+    spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(paths.records)
+
+
+def _write_new(df: DataFrame, paths: IndexPaths, table: str) -> str:
+    """Write ``df`` to a new folder of the index and return the folder's name."""
+    name = f"{table}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{paths.root}/{name}")
+    return name
+
+
+def _replace_tables(chunks: DataFrame, paths: IndexPaths, encoder: str | None, dimension: int | None) -> None:
+    """Make ``chunks``, one per id, the whole index. They are computed once for both tables."""
+    spark = chunks.sparkSession
+    chunks = chunks.select(*METADATA_COLUMNS, "embedding").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metadata = _write_new(chunks.select(*METADATA_COLUMNS), paths, "metadata")
+        vectors = _write_new(chunks.select(*VECTOR_COLUMNS), paths, "vectors")
+    finally:
+        chunks.unpersist()
+    publish(spark, paths, IndexRecord(current_record(spark, paths).number + 1, vectors, metadata, encoder, dimension))
+
 
 def load_index(spark: SparkSession, paths: IndexPaths) -> tuple[DataFrame, DataFrame]:
-    """Read both tables; fails at once (before any search) when either cannot be read."""
-    vectors = spark.read.parquet(paths.vectors)
-    metadata = spark.read.parquet(paths.metadata)
+    """Read both current tables; fails at once (before any search) when either cannot be read."""
+    record = current_record(spark, paths)
+    vectors = spark.read.parquet(f"{paths.root}/{record.vectors}")
+    metadata = spark.read.parquet(f"{paths.root}/{record.metadata}")
     for name, df, cols in (("vectors", vectors, VECTOR_COLUMNS), ("metadata", metadata, METADATA_COLUMNS)):
         missing = [c for c in cols if c not in df.columns]
         if missing:
@@ -65,20 +121,37 @@ def one_per_id(chunks: DataFrame) -> DataFrame:
     return best.select("chunk_int_id", *[F.col(f"_c.{c}").alias(c) for c in cols]).select(*chunks.columns)
 
 
-def build_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -> None:
+def build_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None, encoder: str | None = None) -> None:
     """Replace the index at ``paths`` with one vector and one metadata row per valid chunk id.
 
     The one-row-per-id table is shuffled once and kept for both writes, so the chunk store
-    is not shuffled a second time and both tables hold the same ids.
+    is not shuffled a second time and both tables hold the same ids. ``encoder`` names what
+    made the vectors.
     """
-    ok, rejected, _ = valid_chunks(chunks, dim)
+    ok, rejected, dim = valid_chunks(chunks, dim)
     rejected.select("chunk_id", "chunk_int_id", "source", "reason").write.mode("overwrite").parquet(paths.rejects)
-    unique = one_per_id(ok.select(*METADATA_COLUMNS, "embedding")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        unique.select(*METADATA_COLUMNS).write.mode("overwrite").parquet(paths.metadata)
-        unique.select(*VECTOR_COLUMNS).write.mode("overwrite").parquet(paths.vectors)
-    finally:
-        unique.unpersist()
+    _replace_tables(one_per_id(ok.select(*METADATA_COLUMNS, "embedding")), paths, encoder, dim)
+
+
+def sync_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -> DataFrame:
+    """Make the index hold exactly the latest valid chunk of every position in the chunk store.
+
+    Returns what was done, one row per id of the old index or the new one: chunk_int_id, action,
+    embedding. 'add' and 'remove' are ids of only the new or only the old index; 'keep' is an id
+    that had one vector, equal to the new one; 'replace' all others. A second run keeps every id.
+    """
+    spark = chunks.sparkSession
+    before = current_record(spark, paths)
+    old, _ = load_index(spark, paths)
+    dim = infer_dimension(chunks) if dim is None else dim
+    ok, _ = split_valid(latest_chunks_by_position(chunks), dim)
+    _replace_tables(one_per_id(ok.select(*METADATA_COLUMNS, "embedding")), paths, before.encoder, dim)
+    new, _ = load_index(spark, paths)
+    old = old.groupBy("chunk_int_id").agg(F.count("*").alias("entries"), F.min("embedding").alias("old"))
+    both = old.join(new, "chunk_int_id", "full")
+    action = F.expr("""CASE WHEN entries IS NULL THEN 'add' WHEN embedding IS NULL THEN 'remove'
+                            WHEN entries = 1 AND old = embedding THEN 'keep' ELSE 'replace' END""")
+    return both.select("chunk_int_id", action.alias("action"), "embedding")
 
 
 def append_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -> None:
@@ -94,11 +167,10 @@ def append_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -
         dim = int(first["d"]) if first is not None else None
     ok, rejected, _ = valid_chunks(chunks, dim)
     rejected.select("chunk_id", "chunk_int_id", "source", "reason").write.mode("append").parquet(paths.rejects)
-    metadata = one_per_id(ok.select(*METADATA_COLUMNS))
-    staged = paths.root + "/_metadata_next"
-    metadata.write.mode("overwrite").parquet(staged)
-    _swap(spark, staged, paths.metadata)
-    ok.select(*VECTOR_COLUMNS).write.mode("append").parquet(paths.vectors)
+    metadata = _write_new(one_per_id(ok.select(*METADATA_COLUMNS)), paths, "metadata")
+    vectors = _write_new(existing.unionByName(ok.select(*VECTOR_COLUMNS)), paths, "vectors")
+    record = current_record(spark, paths)
+    publish(spark, paths, replace(record, number=record.number + 1, vectors=vectors, metadata=metadata))
 
 
 def merge_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -> None:
@@ -111,13 +183,14 @@ def merge_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) ->
     tables receive the same chunks.
     """
     spark = chunks.sparkSession
+    record = current_record(spark, paths)
     vectors, metadata = load_index(spark, paths)
     if dim is None:
         first = vectors.select(F.size("embedding").alias("d")).first()
         dim = int(first["d"]) if first is not None else None
     ok, rejected, _ = valid_chunks(chunks, dim)
     rejected.select("chunk_id", "chunk_int_id", "source", "reason").dropDuplicates(["chunk_id"]).join(
-        _read_or_empty(spark, paths.rejects, "chunk_id string"), "chunk_id", "left_anti"
+        read_written(spark, paths.rejects, "chunk_id string"), "chunk_id", "left_anti"
     ).write.mode("append").parquet(paths.rejects)
     fresh = (
         one_per_id(ok.select(*METADATA_COLUMNS, "embedding"))
@@ -127,8 +200,8 @@ def merge_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) ->
     try:
         fresh.select(*METADATA_COLUMNS).join(metadata.select("chunk_int_id"), "chunk_int_id", "left_anti").write.mode(
             "append"
-        ).parquet(paths.metadata)
-        fresh.select(*VECTOR_COLUMNS).write.mode("append").parquet(paths.vectors)
+        ).parquet(f"{paths.root}/{record.metadata}")
+        fresh.select(*VECTOR_COLUMNS).write.mode("append").parquet(f"{paths.root}/{record.vectors}")
     finally:
         fresh.unpersist()
 
@@ -142,36 +215,7 @@ def repaired_vectors(vectors: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def repair_index(paths: IndexPaths, spark: SparkSession) -> None:
-    """Replace the vector table by ``repaired_vectors`` (n_dropped kept); metadata stays as it is.
-
-    The repaired table is written beside the old one and swapped in by rename, so the plan
-    never overwrites the path it reads. The old table is kept as ``vectors.replaced-*``.
-    """
-    vectors, metadata = load_index(spark, paths)
-    staged = paths.root + "/_vectors_next"
-    repaired_vectors(vectors, metadata).write.mode("overwrite").parquet(staged)
-    _swap(spark, staged, paths.vectors)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*[f.split()[0] for f in schema.split(",")])
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def _swap(spark: SparkSession, staged: str, target: str) -> None:
-    """Move ``staged`` to ``target``; an existing target is renamed aside, never deleted."""
-    import uuid
-
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staged)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs = src.getFileSystem(conf)
-    if fs.exists(dst):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{target}.replaced-{uuid.uuid4().hex[:8]}")
-        if not fs.rename(dst, aside):
-            raise OSError(f"cannot move {target} aside")
-    if not fs.rename(src, dst):
-        raise OSError(f"cannot move {staged} to {target}")
+    """Replace the vector table by ``repaired_vectors`` (n_dropped kept); metadata stays as it is."""
+    record = current_record(spark, paths)
+    vectors = _write_new(repaired_vectors(*load_index(spark, paths)), paths, "vectors")
+    publish(spark, paths, replace(record, number=record.number + 1, vectors=vectors))

@@ -28,6 +28,17 @@ def model_encoder(spark: SparkSession):
     return OnnxSentenceEncoder(model_dir) if model_dir else default_encoder()
 
 
+def named_encoder(spark: SparkSession, name: str):
+    """The encoder that an index names; raises LookupError when this session doesn't have it."""
+    kind, _, dim = name.rpartition("-")
+    if kind == "hashing" and dim.isdigit():
+        return HashingEncoder(int(dim))
+    encoder = model_encoder(spark)
+    if encoder.name != name:
+        raise LookupError(f"the index was made with encoder {name!r}; {ENCODER_DIR_SETTING} offers {encoder.name!r}")
+    return encoder
+
+
 def model_generator(spark: SparkSession):
     """The language model named by ``passage_engine.generator.model``, else the extractive stand-in."""
     from passage_engine.backends.generator import ExtractiveGenerator, TransformersGenerator

@@ -18,35 +18,40 @@ def build_index(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Fresh index from the chunk store (overwrite); returns the written vector table."""
     paths = _target(spark, target, "index")
     I.build_index(chunk_store(spark, data_dir), paths)
-    return spark.read.parquet(paths.vectors)
+    return I.load_index(spark, paths)[0]
 
 
 def build_index_metadata(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Metadata table of a fresh index; every row has a vector and every vector a row."""
     paths = _target(spark, target, "index")
     I.build_index(chunk_store(spark, data_dir), paths)
-    return spark.read.parquet(paths.metadata)
+    return I.load_index(spark, paths)[1]
 
 
 def append_index(spark: SparkSession, data_dir: str, index_root: str) -> DataFrame:
     """Append the chunk store to the index at ``index_root`` without de-duplication."""
     paths = I.IndexPaths(index_root)
     I.append_index(chunk_store(spark, data_dir), paths)
-    return spark.read.parquet(paths.vectors)
+    return I.load_index(spark, paths)[0]
 
 
 def merge_index(spark: SparkSession, data_dir: str, index_root: str) -> DataFrame:
     """Merge the chunk store into the index at ``index_root``, skipping ids it already holds."""
     paths = I.IndexPaths(index_root)
     I.merge_index(chunk_store(spark, data_dir), paths)
-    return spark.read.parquet(paths.vectors)
+    return I.load_index(spark, paths)[0]
+
+
+def sync_index(spark: SparkSession, data_dir: str, index_root: str) -> DataFrame:
+    """Bring the index at ``index_root`` in line with the chunk store; returns the action for every id."""
+    return I.sync_index(chunk_store(spark, data_dir), I.IndexPaths(index_root))
 
 
 def repair_index(spark: SparkSession, index_root: str) -> DataFrame:
     """Replace the vector table at ``index_root`` with one vector per id that has metadata."""
     paths = I.IndexPaths(index_root)
     I.repair_index(paths, spark)
-    return spark.read.parquet(paths.vectors)
+    return spark.read.parquet(f"{paths.root}/{I.current_record(spark, paths).vectors}")
 
 
 def repaired_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passage_engine.operators import pages as P
 from passage_engine.operators.chunking import chunk_pages as window_pages
@@ -83,20 +84,33 @@ def embedded_chunks(docs: DataFrame, encoder=None, parser=None, batch_size: int
     return embedded.select(*CHUNK_COLUMNS), P.parse_errors(parsed)
 
 
+def version_errors(uploads: DataFrame, parser=None) -> DataFrame:
+    """Uploads (seq, filename, content) that could not be read to the end: source, seq, failed_page,
+    pages_kept, error. Files that the scan skips are left out; equal ``seq`` is one upload."""
+    scanned = uploads.where(U.is_scanned_pdf("filename") & (F.octet_length("content") > 0))
+    docs = spread(scanned.select(F.col("filename").alias("source"), "seq", "content"), default_parallelism(uploads.sparkSession))
+    return P.parse_errors(P.parse_documents(docs, parser), ("source", "seq")).dropDuplicates(["seq"])
+
+
 def ingest(uploads: DataFrame, chunk_table: str, errors_table: str, folder_table: str | None = None,
            encoder=None, parser=None, batch_size: int = 256) -> DataFrame:
     """Whole ingestion: upsert, scan, parse, chunk, id, embed, and overwrite the chunk table.
 
     Every run rewrites the chunk table from scratch, so a rerun after a stop is safe. Ids are
-    stable hashes, so a rerun gives the same ids too.
+    stable hashes, so a rerun gives the same ids too. The errors table lists every upload that
+    could not be read to the end; ``is_latest`` tells the files' current versions from replaced ones.
     """
     spark = uploads.sparkSession
-    state = U.upsert_uploads(uploads.select("seq", "filename", "content"))
+    uploads = uploads.select("seq", "filename", "content")
+    state = U.upsert_uploads(uploads)
     if folder_table:
         state.write.mode("overwrite").parquet(folder_table)
         state = spark.read.parquet(folder_table)
     cached: list = []
     chunks, errors = embedded_chunks(U.scan_documents(state), encoder, parser, batch_size, cached=cached)
+    versions = state.select(F.col("filename").alias("source"), "seq")
+    replaced = version_errors(uploads.join(versions.select("seq"), "seq", "left_anti"), parser)
+    errors = errors.join(versions, "source").withColumn("is_latest", F.lit(True)).unionByName(replaced.withColumn("is_latest", F.lit(False)))
     try:
         errors.write.mode("overwrite").parquet(errors_table)
         chunks.write.mode("overwrite").parquet(chunk_table)
@@ -128,6 +142,13 @@ def ingest_uploads(spark: SparkSession, data_dir: str, target: str | None = None
     return ingest(uploads, f"{root}/chunk_vectors", f"{root}/parse_errors", f"{root}/folder_state")
 
 
+def ingest_errors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Ingest the log of file revisions and return its errors table, replaced versions included."""
+    root = target or scratch_path(spark, "ingest_revisions")
+    ingest(read_table(spark, data_dir, "file_revisions"), f"{root}/chunk_vectors", f"{root}/errors", f"{root}/folder_state")
+    return spark.read.parquet(f"{root}/errors").select("source", "seq", "failed_page", "pages_kept", "error", "is_latest")
+
+
 def embed_chunks_model(spark: SparkSession, data_dir: str, encoder=None, batch_size: int = 64) -> DataFrame:
     """Re-embed stored chunk texts with a sentence encoder in batches; a failed batch stores [].
 
@@ -145,6 +166,7 @@ __all__ = [
     "embed_chunks_model",
     "extract_pages",
     "ingest",
+    "ingest_errors",
     "ingest_folder",
     "ingest_uploads",
     "page_word_counts",
@@ -152,4 +174,5 @@ __all__ = [
     "scan_documents",
     "upload_versions",
     "upsert_uploads",
+    "version_errors",
 ]

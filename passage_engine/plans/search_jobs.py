@@ -6,10 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passage_engine.backends.encoder import HashingEncoder
 from passage_engine.operators import diagnostics as D
+from passage_engine.operators import index as I
 from passage_engine.operators import search as S
 from passage_engine.operators.keywords import build_keyword_index, keyword_hits
-from passage_engine.plans.common import default_encoder, saved_index, write_side_table
+from passage_engine.plans.common import default_encoder, named_encoder, saved_index, write_side_table
+from passage_engine.plans.ingest_jobs import ingest
 from passage_engine.session import default_parallelism, scratch_path, spread
 from passage_engine.sources.tables import read_table
 
@@ -155,3 +158,27 @@ def keyword_search(spark: SparkSession, data_dir: str, target: str | None = None
     hits = keyword_hits(requests, root)
     return hits.join(metadata.dropDuplicates(["chunk_id"]), "chunk_id").select(
         "query_id", "rank", "score", "chunk_id", "source", "page_num", "chunk_index", "content")
+
+
+def search_saved_index(requests: DataFrame, paths: I.IndexPaths) -> DataFrame:
+    """Hits of requests (query_id, query, top_k), encoded as the index at ``paths`` was.
+
+    The index names its encoder. An index without a name, or with one that this session lacks,
+    fails here, before anything is searched. Every indexed chunk can be a hit.
+    """
+    spark = requests.sparkSession
+    record = I.current_record(spark, paths)
+    if record.encoder is None:
+        raise LookupError(f"the index at {paths.root} doesn't name its encoder")
+    encoder = named_encoder(spark, record.encoder)
+    return search_requests(requests, *I.load_index(spark, paths), skip_negative_ids=False, encoder=encoder)
+
+
+def search_uploads(spark: SparkSession, data_dir: str, target: str | None = None, encoder=None) -> DataFrame:
+    """From landed files to hits: ingest all uploads, index their chunks, answer the valid search requests."""
+    root = target or scratch_path(spark, "search_uploads")
+    encoder = encoder or HashingEncoder(384)
+    chunks = ingest(read_table(spark, data_dir, "uploads"), f"{root}/chunk_vectors", f"{root}/parse_errors", f"{root}/folder_state", encoder=encoder)
+    paths = I.IndexPaths(f"{root}/index")
+    I.build_index(chunks, paths, encoder=encoder.name)
+    return search_saved_index(S.valid_requests(questions(spark, data_dir), "search"), paths)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,3 +23,17 @@ def read_table(
             raise ValueError(f"table {name} lacks columns {missing}")
         df = df.select(*columns)
     return df
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files that earlier runs wrote to ``path``, no rows if there are none yet.
+
+    ``key=...`` folders under ``path`` fill a column ``key`` of the schema. Only a missing folder
+    counts as empty; any other failure to read is an error.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -137,7 +137,8 @@ def test_repair_keeps_one_vector_per_id_with_metadata(spark):
     spark.createDataFrame([("a", 1, "s", 1, 0, "x"), ("b", 2, "s", 1, 1, "y"), ("c", 3, "s", 1, 2, "z")],
                           META).write.parquet(paths.metadata)
     I.repair_index(paths, spark)
-    got = sorted((r.chunk_int_id, list(r.embedding), r.n_dropped) for r in spark.read.parquet(paths.vectors).collect())
+    got = sorted((r.chunk_int_id, list(r.embedding), r.n_dropped) for r in
+                 spark.read.parquet(f"{paths.root}/{I.current_record(spark, paths).vectors}").collect())
     assert got == [(1, [1.0], 1), (2, [5.0], 0)]
 
 
@@ -275,7 +276,7 @@ def test_merge_resumes_after_metadata_landed_without_vectors(spark):
     paths = I.IndexPaths(scratch_path(spark, "test_resume"))
     I.build_index(chunks_with_ids(spark, [1, 2]), paths)
     # a previous merge of {2, 3} stopped after its metadata append: id 3 has metadata, no vector
-    chunks_with_ids(spark, [3]).drop("embedding").write.mode("append").parquet(paths.metadata)
+    chunks_with_ids(spark, [3]).drop("embedding").write.mode("append").parquet(f"{paths.root}/{I.current_record(spark, paths).metadata}")
     I.merge_index(chunks_with_ids(spark, [2, 3]), paths)
     vectors, metadata = I.load_index(spark, paths)
     assert sorted(r.chunk_int_id for r in vectors.collect()) == [1, 2, 3]
