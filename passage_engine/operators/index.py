@@ -133,6 +133,12 @@ def build_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None, en
     _replace_tables(one_per_id(ok.select(*METADATA_COLUMNS, "embedding")), paths, encoder, dim)
 
 
+def latest_valid_chunks(chunks: DataFrame, dim: int | None = None) -> DataFrame:
+    """What an index in line with the chunk store holds: the latest valid chunk of every position, one per id."""
+    ok, _ = split_valid(latest_chunks_by_position(chunks), infer_dimension(chunks) if dim is None else dim)
+    return one_per_id(ok.select(*METADATA_COLUMNS, "embedding"))
+
+
 def sync_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -> DataFrame:
     """Make the index hold exactly the latest valid chunk of every position in the chunk store.
 
@@ -144,8 +150,7 @@ def sync_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) ->
     before = current_record(spark, paths)
     old, _ = load_index(spark, paths)
     dim = infer_dimension(chunks) if dim is None else dim
-    ok, _ = split_valid(latest_chunks_by_position(chunks), dim)
-    _replace_tables(one_per_id(ok.select(*METADATA_COLUMNS, "embedding")), paths, before.encoder, dim)
+    _replace_tables(latest_valid_chunks(chunks, dim), paths, before.encoder, dim)
     new, _ = load_index(spark, paths)
     old = old.groupBy("chunk_int_id").agg(F.count("*").alias("entries"), F.min("embedding").alias("old"))
     both = old.join(new, "chunk_int_id", "full")

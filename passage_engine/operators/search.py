@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passage_engine.operators.embedding import embed
@@ -133,3 +133,41 @@ def nest_hits(requests: DataFrame, hits: DataFrame) -> DataFrame:
         "error",
         F.when(F.col("error").isNull(), F.coalesce("results", empty)).alias("results"),
     )
+
+
+#: Added to every rank when lists are fused, so that first places don't outweigh being in both lists.
+FUSION_RANK = 60
+
+
+def fuse_hits(requests: DataFrame, keyword: DataFrame, vector: DataFrame) -> DataFrame:
+    """One list from two: query_id, rank, score, chunk_id, keyword_rank, vector_rank.
+
+    Both lists have query_id, rank and chunk_id; the lowest rank of a chunk counts. The score sums
+    1 / (60 + rank) over the lists with the chunk. Ranks order by the score rounded to 12 decimals,
+    then chunk_id, up to the request's ``top_k``.
+    """
+    best = [hits.groupBy("query_id", "chunk_id").agg(F.min("rank").cast("int").alias(name)) for hits, name in ((keyword, "keyword_rank"), (vector, "vector_rank"))]
+    share = [F.coalesce(1 / (FUSION_RANK + F.col(name)), F.lit(0.0)) for name in ("keyword_rank", "vector_rank")]
+    both = best[0].join(best[1], ["query_id", "chunk_id"], "full").withColumn("score", share[0] + share[1])
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "chunk_id")
+    ranked = both.withColumn("rank", F.row_number().over(order)).join(requests.select("query_id", "top_k"), "query_id")
+    return ranked.where(F.col("rank") <= F.col("top_k")).select("query_id", "rank", "score", "chunk_id", "keyword_rank", "vector_rank")
+
+
+def compare_hits(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the passages of each request differ between two searches.
+
+    A passage is its place and text, whatever its id. Returns query_id, n_before, n_after and
+    n_common (distinct passages), and first_change: the lowest rank at which the searches
+    differ, NULL when they don't.
+    """
+    def passages(hits: DataFrame, name: str) -> DataFrame:
+        return hits.select("query_id", "rank", F.struct("source", "page_num", "chunk_index", "content").alias(name))
+
+    ranks = passages(before, "old").join(passages(after, "new"), ["query_id", "rank"], "full")
+    changes = ranks.where("NOT (old <=> new)").groupBy("query_id").agg(F.min("rank").alias("first_change"))
+    found = passages(before, "passage").withColumn("was", F.lit(1)).unionByName(passages(after, "passage").withColumn("was", F.lit(0)))
+    found = found.groupBy("query_id", "passage").agg(F.max("was").alias("before"), F.max(1 - F.col("was")).alias("after"))
+    counts = found.groupBy("query_id").agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"), F.sum(F.col("before") * F.col("after")).alias("n_common"))
+    joined = requests.select("query_id").join(counts, "query_id", "left").join(changes, "query_id", "left")
+    return joined.select("query_id", *(F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("n_before", "n_after", "n_common")), F.col("first_change").cast("int"))

@@ -11,7 +11,7 @@ from passage_engine.operators import diagnostics as D
 from passage_engine.operators import index as I
 from passage_engine.operators import search as S
 from passage_engine.operators.keywords import build_keyword_index, keyword_hits
-from passage_engine.plans.common import default_encoder, named_encoder, saved_index, write_side_table
+from passage_engine.plans.common import chunk_store, default_encoder, named_encoder, saved_index, write_side_table
 from passage_engine.plans.ingest_jobs import ingest
 from passage_engine.session import default_parallelism, scratch_path, spread
 from passage_engine.sources.tables import read_table
@@ -182,3 +182,27 @@ def search_uploads(spark: SparkSession, data_dir: str, target: str | None = None
     paths = I.IndexPaths(f"{root}/index")
     I.build_index(chunks, paths, encoder=encoder.name)
     return search_saved_index(S.valid_requests(questions(spark, data_dir), "search"), paths)
+
+
+def hybrid_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Valid search requests answered from shared words and vectors together."""
+    root = target or scratch_path(spark, "keyword_index")
+    _, metadata = saved_index(spark, data_dir)
+    build_keyword_index(metadata, root)
+    requests = S.valid_requests(questions(spark, data_dir), "search")
+    owners = metadata.groupBy("chunk_int_id").agg(F.min("chunk_id").alias("chunk_id"))  # whose text a vector hit shows
+    fused = S.fuse_hits(requests, keyword_hits(requests, root), search_questions_signed(spark, data_dir).join(owners, "chunk_int_id"))
+    texts = metadata.dropDuplicates(["chunk_id"]).select("chunk_id", "source", "content")
+    return fused.join(texts, "chunk_id").select("query_id", "rank", "score", "chunk_id", "keyword_rank", "vector_rank", "source", "content")
+
+
+def preview_index_change(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Per valid search request, which of its passages an index in line with the chunk store would change.
+
+    The new index is built at ``target``, beside the saved one, which stays as it is.
+    """
+    paths = I.IndexPaths(target or scratch_path(spark, "index_preview"))
+    I.build_index(I.latest_valid_chunks(chunk_store(spark, data_dir)), paths)
+    requests = S.valid_requests(questions(spark, data_dir), "search")
+    after = search_requests(requests, *I.load_index(spark, paths), skip_negative_ids=False)
+    return S.compare_hits(requests, search_questions_signed(spark, data_dir), after)
