@@ -27,6 +27,10 @@ FULL_LENGTH = 16
 #: Characters that the models know; others count as one more.
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _STATES = len(LETTERS) + 1
+#: How programmers write identifiers of several words: the form of each word, and the sign between them.
+IDENTIFIERS = [(F.initcap, ""), (F.upper, "_"), (F.lower, "_"), (F.lower, "-")]
+#: Ids of things, which are public though they look random.
+UUID = r"^[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}$"
 _NO_MATCH = "CAST(array() AS array<struct<start:int,end:int,value:string>>)"
 
 
@@ -49,6 +53,16 @@ def find_all(text: Column, pattern: str, group: int = 0, wanted: Callable[[Colum
     return F.aggregate(cut, none, step)["found"]
 
 
+#: A space between a letter or digit and another one lies in no secret, so a text can be cut there.
+#: Spans are compared with each other within a part only, so the time grows with the length of a text.
+_PARTS = r"(?s).{4096}(?:.*?(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9])|.*)|.+"
+
+
+def parts_of(text: Column) -> Column:
+    """``text`` in parts of some 4,000 characters; put together they are the text again."""
+    return F.regexp_extract_all(text, F.lit(_PARTS), F.lit(0))
+
+
 def known_secrets(text: Column, kind: str) -> Column:
     """Matches of one kind of ``KINDS`` that are long enough."""
     pattern, group, least, quick = KINDS[kind]
@@ -66,16 +80,21 @@ def train_secret_model(docs: DataFrame, documents: int = 2_000) -> list[float]:
 
     ``docs`` has a text. The values of known secrets are the labelled random strings, taken from
     about 20 * ``documents`` documents; ordinary are all words of four or more letters, digits and
-    signs in about ``documents`` documents without secrets. A hash of the text chooses them.
+    signs in about ``documents`` documents without secrets, and identifiers made of every two words
+    that follow each other there. A hash of the text chooses the documents.
     Pairs never seen weigh by smoothing.
     """
     total = max(1, docs.count())
     rows = docs.where("text IS NOT NULL").select("text", F.pmod(F.xxhash64("text"), F.lit(1_000_000)).alias("place"))
     secrets = F.flatten(F.array(*(F.transform(known_secrets(F.col("text"), k), lambda s: s["value"]) for k in KINDS)))
     quick = "|".join(kind[3] for kind in KINDS.values())
-    found = rows.where(F.col("place") < int(2e7 * documents / total)).where(F.col("text").rlike(quick)).select(F.explode(secrets).alias("value"))
+    found = rows.where(F.col("place") < int(2e7 * documents / total)).where(F.col("text").rlike(quick))
+    found = found.select(F.explode(parts_of(F.col("text"))).alias("text")).select(F.explode(secrets).alias("value"))
     plain = rows.where(F.col("place") < int(1e6 * documents / total)).where(~F.col("text").rlike(quick))
-    plain = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"))
+    plain = plain.select("text", F.regexp_extract_all("text", F.lit(r"[A-Za-z]{3,}"), F.lit(0)).alias("words"))
+    pairs = plain.where("size(words) > 1").select(F.explode(F.expr("transform(sequence(0, size(words) - 2), i -> slice(words, i + 1, 2))")).alias("pair"))
+    names = pairs.select(F.explode(F.array(*(F.array_join(F.transform("pair", form), sign) for form, sign in IDENTIFIERS))).alias("value"))
+    plain = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value")).union(names)
     words = found.select(F.lit(1).alias("random"), "value").union(plain.select(F.lit(0), "value"))
     words = words.groupBy("random", "value").agg(F.least(F.count("*"), F.lit(1000)).alias("n"))
     states = words.select("random", "n", _states(F.col("value")).alias("s"))
@@ -109,16 +128,26 @@ def scan_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 1.0)
     def spans(found: Column, kind: str, rank: int) -> Column:
         return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
-    known = F.concat(*(spans(known_secrets(text, kind), kind, k) for k, kind in enumerate(KINDS)))
-
     def is_random(value: Column) -> Column:
         least = least_ratio * F.greatest(F.lit(1.0), FULL_LENGTH / F.length(value))
-        return value.rlike("[A-Za-z]") & (_randomness(value, table) >= least)
+        return value.rlike("[A-Za-z]") & ~value.rlike(UUID) & (_randomness(value, table) >= least)
+
+    def in_part(part: Column) -> Column:
+        known = F.concat(*(spans(known_secrets(part, kind), kind, k) for k, kind in enumerate(KINDS)))
+        free = spans(find_all(part, CANDIDATE, wanted=is_random), "random", len(KINDS))
+        both = F.transform(F.array(known), lambda known: F.concat(  # one variable, so that the known ones are found once
+            known, F.filter(free, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))))
+        return F.get(both, F.lit(0))
+
+    def add(state: Column, part: Column) -> Column:
+        moved = F.transform(in_part(part), lambda s: F.struct((s["start"] + state["at"]).alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), (s["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + F.length(part)).alias("at"), F.concat(state["found"], moved).alias("found"))
 
-    free = F.filter(spans(find_all(text, CANDIDATE, wanted=is_random), "random", len(KINDS)), lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    none = "array<struct<start:int,rank:int,kind:string,end:int>>"
+    start = F.expr(f"CAST(struct(0 AS at, array() AS found) AS struct<at:int,found:{none}>)")
     quick = text.rlike("|".join([*(kind[3] for kind in KINDS.values()), CANDIDATE]))
-    none = F.expr("CAST(array() AS array<struct<start:int,rank:int,kind:string,end:int>>)")
-    return docs.withColumn("secrets", F.when(quick, F.array_sort(F.concat(known, free))).otherwise(none))
+    found = F.array_sort(F.aggregate(parts_of(text), start, add)["found"])
+    return docs.withColumn("secrets", F.when(quick, found).otherwise(F.expr(f"CAST(array() AS {none})")))
 
 
 def span_list(spans: Column) -> Column:
