@@ -6,6 +6,7 @@ Each takes (spark, data_dir) and works on all rows and whole texts.
 from __future__ import annotations
 
 from importlib import resources
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -67,9 +68,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced; the key is the setting ``passage_engine.surrogate_key``."""
+    """All documents with personal data replaced.
+
+    The key is the setting ``passage_engine.surrogate_key``. Without it a key is drawn for this run
+    only, so that nobody can trace surrogates back, and another run gives other ones.
+    """
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return surrogates.replace_personal_data(docs, spark.conf.get("passage_engine.surrogate_key", "change this key"))
+    return surrogates.replace_personal_data(docs, spark.conf.get("passage_engine.surrogate_key", None) or token_hex())
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,16 @@ GIVEN = {
 #: Syllables of surrogate family names by script; four make 65,536 names, and each further draw adds one.
 SYLLABLES = {"latin": "ba do fe gi ka lo me ni pa ro se ti va wo ze mu".split(), "cyrillic": "ба до фе ги ка ло ме ни па ро се ти ва во зе му".split()}
 
-_NAME = r"(?:" + "|".join(TITLES) + r")\.?\x20\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?"
+#: One name with its apostrophes, hyphens and inner capitals, but not a final 's.
+_WORD = r"\p{Lu}(?:\p{Ll}|['’]\p{Lu}\p{Ll})[\p{L}\p{M}]*+(?:[-'’]\p{Lu}[\p{L}\p{M}]++)*+"
+_NAME = r"(?:" + "|".join(TITLES) + r")\.?\x20" + _WORD + r"(?:\x20" + _WORD + ")?"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: No pattern goes back over a run of characters, so that the time grows with the length of a text.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![\d.]|(?i:version)\x20|\b[vV])" + rf"(?:{_OCTET}\.){{3}}{_OCTET}" + r"(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[\x20.-]?\(?\d{2,4}\)?(?:[\x20.-]?\d{2,4}){2,3}(?!\d)",
-    "card": r"(?<!\d)\d{4}(?:[\x20-]?\d{4}){2}[\x20-]?\d{1,7}(?!\d)",
+    "card": r"(?<!\d)\d{4}(?:[\x20-]?\d{4}){2}[\x20-]?\d{2,7}(?!\d)",  # 13 digits are a time or the number of a book
     "name": r"(?<!\p{L})" + _NAME,
 }
 _ANY = "|".join(KINDS.values())
