@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from passage_engine.llm.storage import sent_if_small, stored
+from passage_engine.sources.tables import read_written
 
 _SCHEMA = "digest BINARY, keep_id BIGINT"
 
@@ -21,13 +22,17 @@ class DigestIndex:
     """Digests of all texts seen so far, in a Parquet table bucketed and sorted by digest.
 
     New texts are found by a sort-merge anti-join in which the index is read in place, without
-    a shuffle, and appended. The folder outlives the session: opening it again with the same
-    number of buckets continues it. ``buckets`` defaults to the session's shuffle partitions.
+    a shuffle, and appended. The folder outlives the session. ``buckets`` counts only for a new
+    index, where it defaults to the session's shuffle partitions; the folder remembers it.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path = spark, path
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        settings = f"{path}/_settings"  # not read as part of the table
+        known = read_written(spark, settings, "buckets int").first()
+        self.buckets = known["buckets"] if known else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if not known:
+            spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.parquet(settings)
         self.table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
         location = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({_SCHEMA}) USING parquet CLUSTERED BY (digest) "
