@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from passage_engine.llm.storage import sent_if_small, stored
 
-#: Filters up to this size are sent to the tasks; beyond it the exact join alone does the work.
+#: Filters are sent to the tasks in parts of about this size, each with its own pass over its lines.
 FILTER_BYTES = 64_000_000
 
 
@@ -159,11 +160,15 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> None:
         """Count the lines of ``docs`` (doc_id, text); rows without a doc_id or a text are ignored.
 
-        Rows that share a doc_id are one document. An id already in the index has to be
-        deleted first.
+        Rows that share a doc_id are one document. Lines that the index already has of a document
+        count once, so inserting a batch again changes nothing. A document whose text has changed
+        has to be deleted first.
         """
         rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-        self._change(rows.mapInArrow(_keys(self.least_chars), "key binary, doc_id bigint").distinct().withColumn("change", F.lit(1)))
+        lines = rows.mapInArrow(_keys(self.least_chars), "key binary, doc_id bigint").distinct()
+        if self.batches:
+            lines = lines.join(self.holders(), ["key", "doc_id"], "left_anti")
+        self._change(lines.withColumn("change", F.lit(1)))
 
     def delete(self, doc_ids: DataFrame) -> None:
         """Take the documents of ``doc_ids`` (doc_id) out, as if they had never been inserted."""
@@ -191,15 +196,26 @@ class LineIndex:
 
     def repeated(self) -> DataFrame:
         """(doc_id, keys): lines that each document has to lose; the largest doc_id keeps its own."""
-        holders = self.holders()
-        size = self.filters().agg(F.sum(F.length("filter"))).first()[0] or 0
-        if size <= FILTER_BYTES:
-            sent = self.spark.sparkContext.broadcast([bytes(r["filter"]) for r in self.filters().collect()])
-            holders = holders.mapInArrow(_likely(sent), "key binary, doc_id bigint")
+        sizes = self.filters().select("shard", F.length("filter").alias("size")).orderBy("shard").collect()
+        parts, size = [[]], 0
+        for row in sizes:
+            if parts[-1] and size + row["size"] > FILTER_BYTES:
+                parts.append([])
+                size = 0
+            parts[-1].append(row["shard"])
+            size += row["size"]
+        holders = reduce(DataFrame.unionByName, map(self._likely_repeated, parts))
         often = self.counts().where(F.col("documents") >= self.least_documents)
         return holders.join(often, "key").where("doc_id < last_doc").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
+    def _likely_repeated(self, shards: list[int]) -> DataFrame:
+        """Lines of some shards that their filters don't clear."""
+        sent = self.spark.sparkContext.broadcast([bytes(r["filter"]) for r in self.filters().where(F.col("shard").isin(shards)).collect()])
+        lines = self.holders().where(F.pmod(F.xxhash64("key"), F.lit(self.shards)).isin(shards))
+        return lines.mapInArrow(_likely(sent), "key binary, doc_id bigint")
+
+
 def _turn(filters: pd.DataFrame, turned: pd.DataFrame) -> pd.DataFrame:
     kept = CuckooFilter.from_bytes(filters["filter"].iloc[0]) if len(filters) else CuckooFilter()
     if len(turned):
