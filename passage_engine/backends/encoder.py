@@ -13,13 +13,15 @@ class HashingEncoder:
     For each word, h is the first 4 bytes of the MD5 of its UTF-8 bytes read big-endian;
     position ``h mod dim`` gets +1 when h < 2^31 and -1 otherwise, once per occurrence. The
     counts are divided by their L2 norm in double and rounded to float32; a text without
-    words gives the zero vector. It is lexical, not semantic.
+    words gives the zero vector. It is lexical, not semantic. With ``longest_word`` a call fails
+    if any of its texts has a longer word, as calls to models with an input limit do.
     """
 
-    def __init__(self, dim: int = 64):
+    def __init__(self, dim: int = 64, longest_word: int | None = None):
         if dim <= 0:
             raise ValueError("dim must be positive")
         self.dim = int(dim)
+        self.longest_word = longest_word
         self._cache: dict[str, int] | None = None
 
     @property
@@ -27,10 +29,10 @@ class HashingEncoder:
         return f"hashing-{self.dim}"
 
     def __getstate__(self):
-        return {"dim": self.dim}
+        return {"dim": self.dim, "longest_word": self.longest_word}
 
     def __setstate__(self, state):
-        self.dim = state["dim"]
+        self.dim, self.longest_word = state["dim"], state["longest_word"]
         self._cache = None
 
     def _slot(self, word: str) -> int:
@@ -56,6 +58,8 @@ class HashingEncoder:
         flat: list[int] = []
         for i, text in enumerate(texts):
             ws = text.split()
+            if self.longest_word and ws and max(map(len, ws)) > self.longest_word:
+                raise ValueError(f"a word has more than {self.longest_word} characters")
             codes = list(map(get, ws))
             if None in codes:
                 codes = [c if c is not None else self._slot(w) for c, w in zip(codes, ws)]

@@ -22,34 +22,42 @@ def _list_array(vectors: list) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.float32()), mask=mask)
 
 
+def _encoded(texts: list[str], encoder, on_error: str) -> list[np.ndarray]:
+    """One vector for each text; what becomes of a failed call is up to ``on_error``."""
+    try:
+        vectors = np.asarray(encoder(texts), dtype=np.float32)
+        if vectors.ndim != 2 or vectors.shape[0] != len(texts):
+            raise ValueError(f"encoder returned shape {vectors.shape} for {len(texts)} texts")
+        return list(vectors)
+    except Exception:
+        if on_error == "raise":
+            raise
+        if on_error == "isolate" and len(texts) > 1:
+            half = len(texts) // 2
+            return _encoded(texts[:half], encoder, on_error) + _encoded(texts[half:], encoder, on_error)
+        return [np.zeros(0, dtype=np.float32)] * len(texts)
+
+
 def encode_texts(texts: list, encoder, batch_size: int, on_error: str) -> list:
-    """Vectors for ``texts`` in order: NULL text -> None, failed encoder call -> [] for its batch.
+    """Vectors for ``texts`` in order, NULL for a NULL text.
 
     An encoder call fails when it raises or returns a matrix whose row count differs from its
-    input; with ``on_error="raise"`` the failure propagates instead.
+    input. With ``on_error="empty"`` all texts of the failed call get []; with "isolate" the call
+    is made again for either half, until only the texts that fail alone get []; "raise" stops.
     """
     out: list = [None] * len(texts)
     present = [i for i, t in enumerate(texts) if t is not None]
-    empty = np.zeros(0, dtype=np.float32)
     for s in range(0, len(present), batch_size):
         idx = present[s : s + batch_size]
-        try:
-            m = np.asarray(encoder([texts[i] for i in idx]), dtype=np.float32)
-            if m.ndim != 2 or m.shape[0] != len(idx):
-                raise ValueError(f"encoder returned shape {m.shape} for {len(idx)} texts")
-        except Exception:
-            if on_error == "raise":
-                raise
-            m = None
-        for j, i in enumerate(idx):
-            out[i] = m[j] if m is not None else empty
+        for i, vector in zip(idx, _encoded([texts[i] for i in idx], encoder, on_error)):
+            out[i] = vector
     return out
 
 
 def embedding_column(text: Column | str, encoder, batch_size: int = 256, on_error: str = "empty") -> Column:
     """``array<float>`` embedding of a text column, computed in encoder batches of ``batch_size``."""
-    if on_error not in ("empty", "raise"):
-        raise ValueError("on_error must be 'empty' or 'raise'")
+    if on_error not in ("empty", "isolate", "raise"):
+        raise ValueError("on_error must be 'empty', 'isolate' or 'raise'")
     if batch_size <= 0:
         raise ValueError("batch_size must be positive")
 

@@ -72,7 +72,7 @@ def publish(spark: SparkSession, paths: IndexPaths, record: IndexRecord) -> None
     spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(paths.records)
 
 
-def _write_new(df: DataFrame, paths: IndexPaths, table: str) -> str:
+def write_new(df: DataFrame, paths: IndexPaths, table: str) -> str:
     """Write ``df`` to a new folder of the index and return the folder's name."""
     name = f"{table}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(f"{paths.root}/{name}")
@@ -84,8 +84,8 @@ def _replace_tables(chunks: DataFrame, paths: IndexPaths, encoder: str | None, d
     spark = chunks.sparkSession
     chunks = chunks.select(*METADATA_COLUMNS, "embedding").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        metadata = _write_new(chunks.select(*METADATA_COLUMNS), paths, "metadata")
-        vectors = _write_new(chunks.select(*VECTOR_COLUMNS), paths, "vectors")
+        metadata = write_new(chunks.select(*METADATA_COLUMNS), paths, "metadata")
+        vectors = write_new(chunks.select(*VECTOR_COLUMNS), paths, "vectors")
     finally:
         chunks.unpersist()
     publish(spark, paths, IndexRecord(current_record(spark, paths).number + 1, vectors, metadata, encoder, dimension))
@@ -172,8 +172,8 @@ def append_index(chunks: DataFrame, paths: IndexPaths, dim: int | None = None) -
         dim = int(first["d"]) if first is not None else None
     ok, rejected, _ = valid_chunks(chunks, dim)
     rejected.select("chunk_id", "chunk_int_id", "source", "reason").write.mode("append").parquet(paths.rejects)
-    metadata = _write_new(one_per_id(ok.select(*METADATA_COLUMNS)), paths, "metadata")
-    vectors = _write_new(existing.unionByName(ok.select(*VECTOR_COLUMNS)), paths, "vectors")
+    metadata = write_new(one_per_id(ok.select(*METADATA_COLUMNS)), paths, "metadata")
+    vectors = write_new(existing.unionByName(ok.select(*VECTOR_COLUMNS)), paths, "vectors")
     record = current_record(spark, paths)
     publish(spark, paths, replace(record, number=record.number + 1, vectors=vectors, metadata=metadata))
 
@@ -222,5 +222,5 @@ def repaired_vectors(vectors: DataFrame, metadata: DataFrame) -> DataFrame:
 def repair_index(paths: IndexPaths, spark: SparkSession) -> None:
     """Replace the vector table by ``repaired_vectors`` (n_dropped kept); metadata stays as it is."""
     record = current_record(spark, paths)
-    vectors = _write_new(repaired_vectors(*load_index(spark, paths)), paths, "vectors")
+    vectors = write_new(repaired_vectors(*load_index(spark, paths)), paths, "vectors")
     publish(spark, paths, replace(record, number=record.number + 1, vectors=vectors))

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passage_engine.functions.ids import chunk_uuid, int64_id
+from passage_engine.backends.encoder import HashingEncoder
 from passage_engine.operators import diagnostics as D
+from passage_engine.operators import index as I
 from passage_engine.operators.chunking import chunk_pages as window_pages
 from passage_engine.operators.chunking import reconstruct_pages as rebuild
 from passage_engine.operators.embedding import embed
 from passage_engine.operators.knn import knn_join
 from passage_engine.operators.vectors import infer_dimension, length_profile, with_rejection
 from passage_engine.plans.common import DIMENSION, chunk_store, default_encoder, write_side_table
-from passage_engine.session import default_parallelism, spread
+from passage_engine.session import default_parallelism, scratch_path, spread
 from passage_engine.sources.tables import read_table
 
 
@@ -145,3 +147,20 @@ def nearest_index_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     nn = knn_join(valid, entries, k, query_id="chunk_int_id", entry_id="chunk_int_id")
     keys = valid.select(F.col("chunk_int_id").alias("query_id"), "chunk_id")
     return nn.join(keys, "query_id").select("chunk_id", "rank", F.col("entry_id").alias("index_int_id"), "score")
+
+
+def reembed_store(spark: SparkSession, data_dir: str, target: str | None = None, encoder=None) -> DataFrame:
+    """Encode the whole chunk store anew; texts that the encoder refuses lose their own vector only.
+
+    The store at ``target`` changes as a whole: its record names the new table once that is
+    complete. Refused chunks are also listed in ``refused``, with their source and position.
+    """
+    encoder = encoder or HashingEncoder(384, longest_word=999)
+    chunks = chunk_store(spark, data_dir).drop("embedding").dropDuplicates(["chunk_id"])
+    embedded = embed(spread(chunks, default_parallelism(spark)), "content", encoder, on_error="isolate")
+    paths = I.IndexPaths(target or scratch_path(spark, "chunk_store"))
+    name = I.write_new(embedded.withColumn("refused", F.coalesce(F.size("embedding") == 0, F.lit(False))), paths, "chunks")
+    stored = spark.read.parquet(f"{paths.root}/{name}")
+    stored.where("refused").select("chunk_id", "source", "page_num", "chunk_index").write.mode("overwrite").parquet(f"{paths.root}/refused")
+    I.publish(spark, paths, I.IndexRecord(I.current_record(spark, paths).number + 1, name, name, encoder.name))
+    return stored.select("chunk_id", "embedding", "refused")

@@ -44,7 +44,7 @@ def test_sync_adds_replaces_keeps_and_removes(spark):
 def test_a_stop_during_a_build_leaves_the_old_index(spark, monkeypatch, table):
     paths = I.IndexPaths(scratch_path(spark, "stopped"))
     I.build_index(store(spark, [(1, 0, [1.0], 1), (2, 1, [2.0], 1)]), paths)
-    write = I._write_new
+    write = I.write_new
 
     def stopped(df, paths, name):
         folder = write(df, paths, name)
@@ -56,7 +56,7 @@ def test_a_stop_during_a_build_leaves_the_old_index(spark, monkeypatch, table):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(I, "_write_new", stopped)
+        patch.setattr(I, "write_new", stopped)
         patch.setattr(I, "publish", no_record)
         for change in (I.build_index, I.sync_index, I.append_index):
             with pytest.raises(KeyboardInterrupt):

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from passage_engine.backends.encoder import HashingEncoder
+from passage_engine.operators.embedding import embed
 from passage_engine.plans import store_jobs
 
 
@@ -77,3 +78,25 @@ def test_repair_failed_embeddings(spark, data):
     enc = HashingEncoder(dim)
     for r in rows:
         assert list(r.embedding) == [float(x) for x in enc([r.content])[0]]
+
+
+@pytest.mark.parametrize("batch_size", [1, 3, 256])
+def test_one_refused_text_loses_one_vector(spark, batch_size):
+    encoder = HashingEncoder(16, longest_word=9)
+    texts = [f"word {i}" for i in range(256)]
+    texts[77], texts[200] = "a muchtoolong word", None
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").repartition(1)
+    got = {r.id: r.embedding for r in embed(rows, "text", encoder, batch_size=batch_size, on_error="isolate").collect()}
+    assert (got[77], got[200]) == ([], None)
+    assert all(got[i] == HashingEncoder(16)([texts[i]])[0].tolist() for i in range(256) if i not in (77, 200))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_the_reembedded_store_keeps_every_chunk(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    chunks = {r.chunk_id: r.content for r in spark.read.parquet(f"{data}/chunk_vectors.parquet").collect()}
+    rows = store_jobs.reembed_store(spark, data).collect()
+    assert len(rows) == len(chunks)
+    for r in rows:
+        assert r.refused == any(len(word) >= 1000 for word in chunks[r.chunk_id].split())
+        assert list(r.embedding) == ([] if r.refused else HashingEncoder(384)([chunks[r.chunk_id]])[0].tolist())
