@@ -129,12 +129,14 @@ def train_tagger(docs: DataFrame, documents_per_language: int = 300, words_per_l
     """Fit a network on ``docs`` (text, lang): rows without a language are not used.
 
     The sample is about ``documents_per_language`` whole documents of each language, chosen by
-    a hash of their text, and at most ``words_per_language`` of their distinct words.
+    a hash of their text, and at most ``words_per_language`` of their distinct words. When no row
+    has a language and a letter, the network calls every text ``und``.
     """
+    untaught = ByteTagger(["und"])
     docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language to learn from")
+        return untaught
     share = F.lit(0)
     for lang, count in sizes.items():
         share = F.when(F.col("lang") == lang, min(1000, -(-1000 * documents_per_language // count))).otherwise(share)
@@ -149,7 +151,7 @@ def train_tagger(docs: DataFrame, documents_per_language: int = 300, words_per_l
             words += [row["word"].encode()[:PIECE]] * copies
             labels += [k] * copies
     if not words:
-        raise ValueError("no labelled text has a letter")
+        return untaught
     # every language weighs the same
     labels = np.array(labels)
     least = np.bincount(labels, minlength=len(languages)).max()
