@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from passage_engine.backends.encoder import HashingEncoder
+from passage_engine.backends.parser import FormFeedTextParser, PyMuPdfParser
 from passage_engine.operators.index import METADATA_COLUMNS, VECTOR_COLUMNS
 from passage_engine.session import scratch_path
 from passage_engine.sources.tables import read_table
@@ -14,6 +15,8 @@ DIMENSION = 64
 
 ENCODER_DIR_SETTING = "passage_engine.encoder.onnx_dir"
 GENERATOR_SETTING = "passage_engine.generator.model"
+PARSER_SETTING = "passage_engine.parser"
+PARSERS = {"text": FormFeedTextParser, "pymupdf": PyMuPdfParser}
 
 
 def default_encoder() -> HashingEncoder:
@@ -47,6 +50,14 @@ def model_generator(spark: SparkSession):
     return TransformersGenerator(name) if name else ExtractiveGenerator()
 
 
+def document_parser(spark: SparkSession):
+    """The parser named by ``passage_engine.parser``: ``text`` (the default) or ``pymupdf``."""
+    name = spark.conf.get(PARSER_SETTING, "text")
+    if name not in PARSERS:
+        raise LookupError(f"{PARSER_SETTING} is {name!r}; known parsers: {', '.join(PARSERS)}")
+    return PARSERS[name]()
+
+
 def chunk_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chunk_vectors")
 

@@ -10,7 +10,7 @@ from passage_engine.operators import pages as P
 from passage_engine.operators.chunking import chunk_pages as window_pages
 from passage_engine.operators.chunking import with_chunk_ids
 from passage_engine.operators.embedding import embed
-from passage_engine.plans.common import default_encoder, model_encoder, write_side_table
+from passage_engine.plans.common import default_encoder, document_parser, model_encoder, write_side_table
 from passage_engine.session import default_parallelism, scratch_path, spread
 from passage_engine.sources import uploads as U
 from passage_engine.sources.tables import read_table
@@ -38,7 +38,7 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_documents(docs: DataFrame, parser=None) -> DataFrame:
     """Parsed documents (source, n_bytes, parsed); parsing is spread over all cores."""
     spark = docs.sparkSession
-    return P.parse_documents(spread(docs.select("source", "n_bytes", "content"), default_parallelism(spark)), parser)
+    return P.parse_documents(spread(docs.select("source", "n_bytes", "content"), default_parallelism(spark)), parser or document_parser(spark))
 
 
 def extract_pages(spark: SparkSession, data_dir: str, errors_target: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def version_errors(uploads: DataFrame, parser=None) -> DataFrame:
     pages_kept, error. Files that the scan skips are left out; equal ``seq`` is one upload."""
     scanned = uploads.where(U.is_scanned_pdf("filename") & (F.octet_length("content") > 0))
     docs = spread(scanned.select(F.col("filename").alias("source"), "seq", "content"), default_parallelism(uploads.sparkSession))
-    return P.parse_errors(P.parse_documents(docs, parser), ("source", "seq")).dropDuplicates(["seq"])
+    return P.parse_errors(P.parse_documents(docs, parser or document_parser(uploads.sparkSession)), ("source", "seq")).dropDuplicates(["seq"])
 
 
 def ingest(uploads: DataFrame, chunk_table: str, errors_table: str, folder_table: str | None = None,

@@ -10,8 +10,10 @@ from passage_engine.backends.encoder import HashingEncoder
 from passage_engine.operators import diagnostics as D
 from passage_engine.operators import index as I
 from passage_engine.operators import search as S
+from passage_engine.operators.approximate import InvertedLists, ivf_search
+from passage_engine.operators.file_search import search_in_files
 from passage_engine.operators.keywords import build_keyword_index, keyword_hits
-from passage_engine.plans.common import chunk_store, default_encoder, named_encoder, saved_index, write_side_table
+from passage_engine.plans.common import DIMENSION, chunk_store, default_encoder, named_encoder, saved_index, write_side_table
 from passage_engine.plans.ingest_jobs import ingest
 from passage_engine.session import default_parallelism, scratch_path, spread
 from passage_engine.sources.tables import read_table
@@ -142,8 +144,6 @@ def question_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid search requests answered from an inverted-file index over the saved vectors."""
-    from passage_engine.operators.approximate import ivf_search
-
     vectors, _ = saved_index(spark, data_dir)
     requests = S.valid_requests(questions(spark, data_dir), "search")
     return ivf_search(question_vectors(requests), vectors, "top_k")
@@ -174,16 +174,43 @@ def search_saved_index(requests: DataFrame, paths: I.IndexPaths) -> DataFrame:
     return search_requests(requests, *I.load_index(spark, paths), skip_negative_ids=False, encoder=encoder)
 
 
-def search_uploads(spark: SparkSession, data_dir: str, target: str | None = None, encoder=None) -> DataFrame:
-    """From landed files to hits: ingest all uploads, index their chunks, answer the valid search requests."""
-    root = target or scratch_path(spark, "search_uploads")
+def index_uploads(spark: SparkSession, data_dir: str, root: str, encoder=None) -> I.IndexPaths:
+    """Ingest all uploads and build an index of their chunks, both under ``root``."""
     encoder = encoder or HashingEncoder(384)
     chunks = ingest(read_table(spark, data_dir, "uploads"), f"{root}/chunk_vectors", f"{root}/parse_errors", f"{root}/folder_state", encoder=encoder)
     paths = I.IndexPaths(f"{root}/index")
     I.build_index(chunks, paths, encoder=encoder.name)
+    return paths
+
+
+def search_uploads(spark: SparkSession, data_dir: str, target: str | None = None, encoder=None) -> DataFrame:
+    """From landed files to hits: ingest all uploads, index their chunks, answer the valid search requests."""
+    paths = index_uploads(spark, data_dir, target or scratch_path(spark, "search_uploads"), encoder)
     return search_saved_index(S.valid_requests(questions(spark, data_dir), "search"), paths)
 
 
+def search_growing_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Save the index as inverted lists at ``target``, add the chunk store to them, and search the valid requests.
+
+    The recall after the addition is recorded in ``recall`` under ``target``.
+    """
+    lists = InvertedLists(spark, target or scratch_path(spark, "inverted_lists"))
+    lists.build(saved_index(spark, data_dir)[0], DIMENSION)
+    lists.add(chunk_store(spark, data_dir))
+    asked = question_vectors(S.valid_requests(questions(spark, data_dir), "search"))
+    lists.record_recall(asked)
+    return lists.search(asked)
+
+
+def search_within_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best passages of every logged request with a question, from the files that it names."""
+    requests = read_table(spark, data_dir, "request_log", ["log_id", "query", "sources"]).withColumnRenamed("log_id", "query_id")
+    asked = S.embed_questions(spread(requests, default_parallelism(spark)), default_encoder()).withColumn("top_k", F.lit(S.SEARCH_TOP_K))
+    vectors, metadata = saved_index(spark, data_dir)
+    hits = search_in_files(asked.persist(StorageLevel.MEMORY_AND_DISK), I.repaired_vectors(vectors, metadata).drop("n_dropped"), metadata)
+    return hits.withColumnRenamed("query_id", "log_id")
+
+
 def hybrid_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Valid search requests answered from shared words and vectors together."""
     root = target or scratch_path(spark, "keyword_index")
