@@ -56,10 +56,16 @@ def tiles(test: np.ndarray, starts: np.ndarray, places: np.ndarray, size: int) -
     return found
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each range, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _matcher(items: list[tuple[int, bytes]], min_match: int, coverage: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(bare_word)
         tests = [(item, words) for item, text in items if len(words := ids.of(text.split()))]
+        lengths = np.array([len(words) for _, words in tests], np.int64)
         indexes = []
         for size in sorted({min(min_match, len(words)) for _, words in tests}):
             rows = [(k, gram_hashes(words, size)) for k, (_, words) in enumerate(tests) if min(min_match, len(words)) == size]
@@ -81,14 +87,19 @@ def _matcher(items: list[tuple[int, bytes]], min_match: int, coverage: float):
                     places, lo, many = places[hi > lo], lo[hi > lo], (hi - lo)[hi > lo]
                     if not len(places):
                         continue
-                    hits = np.repeat(lo - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
-                    where = np.repeat(places, many)
-                    for k in np.unique(owner[hits]):
-                        mine = owner[hits] == k
-                        item, test = tests[k]
-                        if size * len(np.unique(at[hits[mine]])) < coverage * len(test):
-                            continue  # even without overlaps these runs cover too little
-                        found = tiles(test, at[hits[mine]], where[mine], size)
+                    # a phrase may occur in many tests: keep the runs of those that the document could cover
+                    first, once = np.unique(lo, return_index=True)
+                    shared = _ranges(first, many[once])
+                    owners, runs = np.unique(owner[shared], return_counts=True)
+                    shared = shared[np.isin(owner[shared], owners[size * runs >= coverage * lengths[owners]])]
+                    lo, hi = (np.searchsorted(grams[shared], own[places], side) for side in ("left", "right"))
+                    hits, where = shared[_ranges(lo, hi - lo)], np.repeat(places, hi - lo)
+                    order = np.argsort(owner[hits], kind="stable")
+                    hits, where = hits[order], where[order]
+                    cuts = np.flatnonzero(np.diff(owner[hits])) + 1
+                    for mine, at_doc in zip(np.split(hits, cuts), np.split(where, cuts)) if len(hits) else ():
+                        item, test = tests[owner[mine[0]]]
+                        found = tiles(test, at[mine], at_doc, size)
                         share = sum(n for _, _, n in found) / len(test)
                         if share >= coverage:
                             out.append({"doc_id": doc, "item_id": item, "coverage": share,

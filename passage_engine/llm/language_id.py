@@ -18,12 +18,17 @@ from passage_engine.llm.storage import free_memory, stored
 
 #: Bytes of a word that the network reads at once; a longer word is read in pieces.
 PIECE = 24
-#: Lower-cases A-Z and turns all other ASCII bytes but a-z into spaces.
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+#: Turns all ASCII bytes but a-z into spaces.
+_LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
 def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_LETTERS).split()
+    """Runs of letters and other characters beyond ASCII, in lower case."""
+    return text.decode("utf-8", "replace").lower().encode().translate(_LETTERS).split()
+
+
+def pieces_of(word: bytes) -> list[bytes]:
+    return [word[at:at + PIECE] for at in range(0, len(word), PIECE)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -106,7 +111,7 @@ class ByteTagger:
 
     def sums(self, words: list[bytes]) -> np.ndarray:
         """For each word the sum of its positions' probabilities; the last column counts positions."""
-        pieces = [(k, word[at:at + PIECE]) for k, word in enumerate(words) for at in range(0, len(word), PIECE)]
+        pieces = [(k, piece) for k, word in enumerate(words) for piece in pieces_of(word)]
         pieces.sort(key=lambda p: len(p[1]))
         out = np.zeros((len(words), len(self.languages) + 1), np.float32)
         for start in range(0, len(pieces), 2048):
@@ -148,8 +153,9 @@ def train_tagger(docs: DataFrame, documents_per_language: int = 300, words_per_l
         # frequent words first: they carry most positions of a text
         for row in found.where(F.col("lang") == lang).orderBy(F.desc("count"), F.xxhash64("word")).limit(words_per_language).collect():
             copies = int(np.ceil(np.sqrt(row["count"])))
-            words += [row["word"].encode()[:PIECE]] * copies
-            labels += [k] * copies
+            pieces = pieces_of(row["word"].encode()) * copies
+            words += pieces
+            labels += [k] * len(pieces)
     if not words:
         return untaught
     # every language weighs the same
@@ -223,9 +229,11 @@ def identify_language(docs: DataFrame, model: ByteTagger, keep: list[str | Colum
 
 
 def least_certainty(docs: DataFrame, model: ByteTagger, documents: int = 20_000, lost: float = 0.002) -> float:
-    """The certainty that all but a share ``lost`` of the labelled documents (text, lang) reach.
+    """A certainty that documents in the learned languages reach, measured on labelled ones (text, lang).
 
-    It is measured on about ``documents`` of them, chosen by another hash than those to learn from.
+    It lies below that of all but a share ``lost`` of them, by half the distance to the median, so
+    that documents outside the sample stay too. The sample is about ``documents``, chosen by another
+    hash than those to learn from.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
@@ -238,7 +246,8 @@ def least_certainty(docs: DataFrame, model: ByteTagger, documents: int = 20_000,
     share = int(1e6 * min(1, documents / max(1, docs.count())))
     sample = docs.where(F.pmod(F.xxhash64(F.lit("certainty"), "text"), F.lit(1_000_000)) < share)
     found = sample.mapInArrow(run, "certainty double").where("certainty > 0")
-    return found.agg(F.percentile("certainty", F.lit(lost))).first()[0] or 0.0
+    low, middle = found.agg(F.percentile("certainty", F.lit(lost)), F.percentile("certainty", F.lit(0.5))).first()
+    return 0.0 if low is None else low - (middle - low) / 2
 
 
 def keep_known_languages(docs: DataFrame, model: ByteTagger, least: float, text: str = "text") -> DataFrame:

@@ -16,13 +16,15 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
-def tree_budgets(leaves: DataFrame, budget: float, weights: dict[str, dict[str, float]], levels: tuple[str, ...] = LEVELS) -> DataFrame:
+def tree_budgets(leaves: DataFrame, budget: float, weights: dict[str, dict[str | tuple[str, ...], float]], levels: tuple[str, ...] = LEVELS) -> DataFrame:
     """Share ``budget`` over the tree; adds ``granted`` to ``leaves`` (levels, tokens, supply).
 
     Every level divides its parent's budget by weight. A node cannot take more than the supply
     of its leaves; what it leaves is shared by its siblings, again by weight, and only when all
     of them are full does the parent pass the rest to its own siblings. A level without
-    ``weights`` is weighed by tokens; there, a value that is not listed weighs as the least one.
+    ``weights`` is weighed by tokens; in one with weights, a value that is not listed weighs as the
+    least one. A weight may be given for a path: in ``{"lang": {"en": 1, ("notes", "en"): 9}}`` it
+    is 9 under the domain ``notes`` and 1 elsewhere.
     """
     done: tuple[str, ...] = ()
     granted = leaves.withColumn("granted", F.lit(float(budget)))
@@ -31,8 +33,10 @@ def tree_budgets(leaves: DataFrame, budget: float, weights: dict[str, dict[str,
         nodes = granted.groupBy(*node).agg(F.sum("supply").alias("_supply"), F.sum("tokens").alias("_weight"), F.first("granted").alias("_budget"))
         if level in weights:
             weight = F.lit(float(min(weights[level].values())))
-            for value, share in weights[level].items():
-                weight = F.when(F.col(level) == value, float(share)).otherwise(weight)
+            paths = {value if isinstance(value, tuple) else (value,): share for value, share in weights[level].items()}
+            for path in sorted(paths, key=len):  # the longest path that fits counts
+                same = _all([F.col(c) == value for c, value in zip(node[-len(path):], path)])
+                weight = F.when(same, float(paths[path])).otherwise(weight)
             nodes = nodes.withColumn("_weight", weight)
         nodes = nodes.where("_weight > 0")
         # In order of supply per weight, the nodes before the water line are full. The line is the
@@ -58,7 +62,7 @@ def _all(conditions: list[Column]) -> Column:
 
 
 def mix_documents(
-    docs: DataFrame, weights: dict[str, dict[str, float]], budget_share: float = 1.0, max_epochs: int = 4, seed: int = 17
+    docs: DataFrame, weights: dict[str, dict[str | tuple[str, ...], float]], budget_share: float = 1.0, max_epochs: int = 4, seed: int = 17
 ) -> DataFrame:
     """(doc_id, domain, lang, source, tokens, copies): how often each document is used.
 
