@@ -228,12 +228,12 @@ def identify_language(docs: DataFrame, model: ByteTagger, keep: list[str | Colum
     return docs.select(*keep, docs[text].alias("_text")).mapInArrow(run, f"{fields}, lang_pred string, score double")
 
 
-def least_certainty(docs: DataFrame, model: ByteTagger, documents: int = 20_000, lost: float = 0.002) -> float:
-    """A certainty that documents in the learned languages reach, measured on labelled ones (text, lang).
+def least_certainty(docs: DataFrame, model: ByteTagger, lost: float = 0.002) -> float:
+    """A certainty that documents in the learned languages reach, measured on all labelled ones (text, lang).
 
     It lies below that of all but a share ``lost`` of them, by half the distance to the median, so
-    that documents outside the sample stay too. The sample is about ``documents``, chosen by another
-    hash than those to learn from.
+    that unlabelled documents stay too. Certainties are rounded to four decimals, which bounds the
+    number of values to count.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
@@ -242,10 +242,8 @@ def least_certainty(docs: DataFrame, model: ByteTagger, documents: int = 20_000,
         del reader
         free_memory()
 
-    docs = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text")
-    share = int(1e6 * min(1, documents / max(1, docs.count())))
-    sample = docs.where(F.pmod(F.xxhash64(F.lit("certainty"), "text"), F.lit(1_000_000)) < share)
-    found = sample.mapInArrow(run, "certainty double").where("certainty > 0")
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text")
+    found = labelled.mapInArrow(run, "certainty double").where("certainty > 0").select(F.round("certainty", 4).alias("certainty"))
     low, middle = found.agg(F.percentile("certainty", F.lit(lost)), F.percentile("certainty", F.lit(0.5))).first()
     return 0.0 if low is None else low - (middle - low) / 2
 
