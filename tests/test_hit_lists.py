@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from passage_engine.operators import hit_lists
 from passage_engine.operators.hit_lists import listed_hits
 from passage_engine.plans import answer_jobs
+from passage_engine.plans.search_jobs import search_nested
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,6 @@ def shuffles_above_lists(df) -> int:
     return plan[:plan.index("FlatMapGroupsInArrow")].count("Exchange")
 
 
-@pytest.mark.parametrize("query", [answer_jobs.collect_contexts])
+@pytest.mark.parametrize("query", [answer_jobs.collect_contexts, search_nested])
 def test_finished_lists_are_not_shuffled(spark, sf001, query):
     assert shuffles_above_lists(query(spark, sf001)) == 0
