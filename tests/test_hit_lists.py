@@ -44,6 +44,6 @@ def shuffles_above_lists(df) -> int:
     return plan[:plan.index("FlatMapGroupsInArrow")].count("Exchange")
 
 
-@pytest.mark.parametrize("query", [answer_jobs.collect_contexts, search_nested])
+@pytest.mark.parametrize("query", [answer_jobs.collect_contexts, answer_jobs.answer_prompts, search_nested])
 def test_finished_lists_are_not_shuffled(spark, sf001, query):
     assert shuffles_above_lists(query(spark, sf001)) == 0
