@@ -47,3 +47,9 @@ def shuffles_above_lists(df) -> int:
 @pytest.mark.parametrize("query", [answer_jobs.collect_contexts, answer_jobs.answer_prompts, search_nested])
 def test_finished_lists_are_not_shuffled(spark, sf001, query):
     assert shuffles_above_lists(query(spark, sf001)) == 0
+
+
+def test_only_answers_are_shuffled_after_the_prompts(spark, sf001):
+    plan = answer_jobs.answer_questions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("FlatMapGroupsInArrow")]
+    assert above.index("Exchange") < above.index("ArrowEvalPython") and "Exchange" not in above[above.index("ArrowEvalPython"):]
