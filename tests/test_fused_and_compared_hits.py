@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from passage_engine.operators.search import compare_hits, fuse_hits
+from passage_engine.operators.search import compare_hits, fuse_hits, with_passage_digest
 from passage_engine.plans import search_jobs
 
 RANKED = "query_id bigint, rank int, chunk_id string"
@@ -53,3 +53,16 @@ def test_preview_counts_every_request(spark):
     assert all(r.n_common <= min(r.n_before, r.n_after) and (r.first_change is None) <= (r.n_before == r.n_after == r.n_common) for r in rows.values())
     found = {(r.query_id, r.source, r.page_num, r.chunk_index, r.content) for r in before}
     assert sum(r.n_before for r in rows.values()) == len(found)
+
+
+def test_digests_tell_passages_apart_by_place_and_text(spark):
+    rows = [(1, "f.pdf", 1, 0, "a"), (2, "f.pdf", 1, 0, "a"), (3, "f.pdf", 10, 0, "a"), (4, "f.pdf", 1, 0, "b"), (5, None, 1, 0, "a"), (6, "f.pdf", 1, 0, None)]
+    metadata = spark.createDataFrame(rows, "chunk_int_id bigint, source string, page_num int, chunk_index int, content string")
+    digest = {r.chunk_int_id: bytes(r.passage) for r in with_passage_digest(metadata).collect()}
+    assert digest[1] == digest[2] and len(set(digest.values())) == 5
+
+
+def test_a_preview_compares_without_the_texts_of_hits(spark):
+    hits = spark.createDataFrame([(1, 1, b"a"), (1, 2, b"b")], "query_id bigint, rank int, passage binary")
+    requests = spark.createDataFrame([(1,)], "query_id bigint")
+    assert [tuple(r) for r in compare_hits(requests, hits, hits.where("rank = 1"), ["passage"]).collect()] == [(1, 2, 1, 1, 2)]
