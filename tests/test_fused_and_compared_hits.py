@@ -66,3 +66,10 @@ def test_a_preview_compares_without_the_texts_of_hits(spark):
     hits = spark.createDataFrame([(1, 1, b"a"), (1, 2, b"b")], "query_id bigint, rank int, passage binary")
     requests = spark.createDataFrame([(1,)], "query_id bigint")
     assert [tuple(r) for r in compare_hits(requests, hits, hits.where("rank = 1"), ["passage"]).collect()] == [(1, 2, 1, 1, 2)]
+
+
+def test_fused_lists_are_shuffled_once(spark):
+    ranked = spark.range(1000).selectExpr("id % 10 AS query_id", "CAST(id AS INT) AS rank", "CAST(id AS STRING) AS chunk_id")
+    requests = spark.createDataFrame([(1, 3)], "query_id bigint, top_k int")
+    plan = fuse_hits(requests, ranked, ranked)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") <= 2, plan  # the lists, and the requests
