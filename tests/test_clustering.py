@@ -1,9 +1,11 @@
 """k-means reaches a fixed point; the inverted-file search keeps recall and exact scores."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from passage_engine.operators.clustering import kmeans, seed_candidates
+from passage_engine.operators.clustering import assign, exact_distances, kmeans, seed_candidates
 from passage_engine.operators.knn import knn_join
 from passage_engine.operators.search import valid_requests
 from passage_engine.plans.index_jobs import cluster_index_vectors
@@ -115,3 +117,27 @@ def test_inverted_file_scores_every_vector_of_an_id(spark):
             assert len(ids) == len(set(ids)) == k
             if n_probe == n_lists:
                 assert ids == sorted({i for i, _ in rows}, key=lambda i: (best[query, i], i))[:k]
+
+
+def test_nearest_centroids_are_those_of_exact_distances():
+    rng = np.random.default_rng(3)
+    centroids = rng.normal(size=(700, 16))
+    centroids[600] = centroids[5]  # a tie goes to the smaller number
+    x = np.concatenate([rng.normal(size=(5000, 16)), centroids[[600, 5]]])
+    for extra in ([], [np.full(16, np.nan)], [np.full(16, 1e200)]):
+        rows = np.concatenate([x, np.reshape(extra, (-1, 16))])
+        with np.errstate(all="ignore"):
+            exact = exact_distances(rows, centroids)
+            cluster, distance = assign(rows, centroids)
+        assert (cluster == exact.argmin(axis=1)).all()
+        np.testing.assert_array_equal(distance, exact.min(axis=1))
+
+
+def test_a_block_of_distances_stays_small():
+    rng = np.random.default_rng(4)
+    x, centroids = rng.normal(size=(20_000, 16)), rng.normal(size=(1000, 16))
+    tracemalloc.start()
+    assign(x, centroids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20
