@@ -153,7 +153,7 @@ def nearest_index_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     entries = read_table(spark, data_dir, "index_vectors", ["chunk_int_id", "embedding"]).dropDuplicates(
         ["chunk_int_id", "embedding"]
     )
-    nn = knn_join(valid, entries, k, query_id="chunk_int_id", entry_id="chunk_int_id")
+    nn = knn_join(valid, _first_of_equal_vectors(entries, k), k, query_id="chunk_int_id")
     keys = valid.select(F.col("chunk_int_id").alias("query_id"), "chunk_id")
     return nn.join(keys, "query_id").select("chunk_id", "rank", F.col("entry_id").alias("index_int_id"), "score")
 

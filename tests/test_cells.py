@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from passage_engine.operators import knn
-from passage_engine.plans.store_jobs import nearest_other_chunk
+from passage_engine.plans.store_jobs import nearest_index_vectors, nearest_other_chunk
 
 N = 20_000
 
@@ -50,7 +50,11 @@ def test_copies_of_a_vector_are_searched_by_their_first_ids(spark, tmp_path, mon
     rows = [(f"c{n:03}", n, "text" if n % 2 else "other", [1.0, 0.0] if n < 90 else [0.0, float(n)]) for n in range(100)]
     chunks = spark.createDataFrame(rows, "chunk_id string, chunk_int_id bigint, content string, embedding array<float>")
     chunks.write.parquet(f"{tmp_path}/chunk_vectors.parquet")
+    chunks.select("chunk_int_id", "embedding").write.parquet(f"{tmp_path}/index_vectors.parquet")
     found = {r.chunk_id: r for r in nearest_other_chunk(spark, str(tmp_path)).collect()}
     assert len(found) == 100 and sent == [12]
     assert [found[c].nearest_chunk_id for c in ("c000", "c001", "c089", "c090", "c099")] == ["c001", "c000", "c000", "c091", "c098"]
     assert found["c001"].score == 0 and not found["c001"].same_content
+    sent.clear()
+    near = nearest_index_vectors(spark, str(tmp_path)).where("chunk_id = 'c050'").orderBy("rank").collect()
+    assert [r.index_int_id for r in near] == [0, 1, 2, 3, 4] and sent == [15]
