@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from passage_engine.operators import knn
 from passage_engine.operators.knn import LONG_LIST, _broadcast_queries, _prepare, knn_join
 from passage_engine.plans.answer_jobs import answer_citations
 
@@ -34,3 +35,19 @@ def test_tasks_together_send_little_more_than_the_hits_of_a_long_list(vectors):
 
 def test_citations_leave_the_texts_unread(spark, sf001):
     assert "content" not in answer_citations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_lists_are_not_gathered_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vec = rng.normal(size=(900, 4)).astype(np.float32)
+    entries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vec)], "chunk_int_id bigint, embedding array<float>")
+    ks = [3, 700, 5, 2000]
+    asked = spark.createDataFrame([(i, k, vec[i].tolist()) for i, k in enumerate(ks)], "query_id bigint, top_k int, embedding array<float>")
+    in_blocks = []
+    plain = knn._blocked
+    monkeypatch.setattr(knn, "_blocked", lambda q, *rest: in_blocks.extend(row.k for row in q.collect()) or plain(q, *rest))
+    found = knn.knn_join(asked, entries, "top_k", strategy="blocked", block_bytes=8192).orderBy("query_id", "rank").collect()
+    assert sorted(in_blocks) == [3, 5]
+    for query, k in enumerate(ks):
+        exact = np.add.accumulate((vec[query].astype(np.float64) - vec) ** 2, axis=1)[:, -1]
+        assert [row.entry_id for row in found if row.query_id == query] == np.lexsort((np.arange(900), exact))[:k].tolist()
